@@ -29,8 +29,10 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripdemand.operators.features import LEADING_FEATURES, TRAILING_FEATURES
+from tripdemand.workers import ship_by_value
 
 
 @dataclass
@@ -204,6 +206,10 @@ class TreeEnsemble:
     weights: np.ndarray
     depth: int
 
+    def arrays(self) -> dict:
+        """Plain arrays for a broadcast; ``TreeEnsemble(**arrays)`` rebuilds it."""
+        return {k: getattr(self, k) for k in self.__dataclass_fields__}
+
     def predict(self, x: np.ndarray) -> np.ndarray:
         """Sum of weighted tree outputs for each row of ``x`` [rows, features]."""
         n, t = x.shape[0], self.feature.shape[0]
@@ -281,11 +287,11 @@ def score_features(features: DataFrame, spark: SparkSession, ensemble: TreeEnsem
 
     Adds ``prediction``; runs per Arrow batch in ``mapInPandas``.
     """
-    bc = spark.sparkContext.broadcast(ensemble)
-    schema = features.schema.add("prediction", "double")
+    bc = spark.sparkContext.broadcast(ensemble.arrays())
+    schema = T.StructType(features.schema.fields + [T.StructField("prediction", T.DoubleType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ens = bc.value
+        ens = TreeEnsemble(**bc.value)
         for b in batches:
             if b.empty:
                 yield b.assign(prediction=pd.Series(dtype="float64"))
@@ -345,11 +351,12 @@ def recursive_model_forecast(
     days = [s + _dt.timedelta(days=i) for i in range((e - s).days + 1)] if s <= e else []
     slots = {z: i for i, z in enumerate(vocab)}
     width = len(LEADING_FEATURES) + len(vocab) + len(TRAILING_FEATURES)
-    bc = spark.sparkContext.broadcast((ensemble, slots))
+    bc = spark.sparkContext.broadcast((ensemble.arrays(), slots))
     dow, weekend, month = _calendar(days)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ens, slot_of = bc.value
+        arrays, slot_of = bc.value
+        ens = TreeEnsemble(**arrays)
         for b in batches:
             n = len(b)
             if n == 0 or not days:
@@ -389,3 +396,6 @@ def recursive_model_forecast(
     return seed.select("zone_id", "n_history", "last7", "hist_mean").mapInPandas(
         run, "zone_id string, day date, prediction double"
     )
+
+
+ship_by_value(__name__)

@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripdemand.workers import ship_by_value
+
 SUMMARY_SCHEMA = "pu_zone string, do_zone string, n long"
 
 
@@ -95,3 +97,6 @@ def distinct_trips_per_day(feed_trips: DataFrame, rsd: float = 0.01) -> DataFram
     return feed_trips.groupBy(F.to_date("pickup_ts").alias("day")).agg(
         F.approx_count_distinct("trip_uid", rsd).cast("long").alias("est_trips")
     )
+
+
+ship_by_value(__name__)

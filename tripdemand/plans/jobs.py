@@ -449,7 +449,7 @@ def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming distinct trips per pickup zone and pickup hour."""
-    keys = {"zone_id": F.col("pu_zone"), "window_start": F.date_trunc("hour", "pickup_ts")}
+    keys = {"zone_id": F.col("pu_zone"), "window_start": F.window("pickup_ts", "1 hour")["start"]}
     return _stream_counts(spark, data_dir, "hourly", keys, "trips")
 
 
