@@ -9,7 +9,7 @@ count per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdemand.functions.calendar import calendar_columns, day_name, weekday
@@ -106,12 +106,16 @@ def zone_demand(
 
 
 def zone_demand_layer(demand: DataFrame, value_col: str) -> DataFrame:
-    """Map layer of the mapped zones: value and a 0-1 intensity over the data's range."""
+    """Map layer of the mapped zones: value and a 0-1 intensity over the data's range.
+
+    The layer has one row per mapped zone, bounded by the zone map, so the
+    range is a window over the whole layer rather than a second pass over trips.
+    """
     mapped = demand.where(F.col("geometry").isNotNull()).select(
         "zone_id", "geometry", F.col(value_col).cast("double").alias("value")
     )
-    lo = mapped.agg(F.min("value")).scalar()
-    hi = mapped.agg(F.max("value")).scalar()
+    w = Window.partitionBy()
+    lo, hi = F.min("value").over(w), F.max("value").over(w)
     return mapped.withColumn("intensity", normalize(F.col("value"), lo, hi))
 
 

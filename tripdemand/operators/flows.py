@@ -7,7 +7,7 @@ and bundling all work on that small table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdemand.functions.geometry import POINT, centroid, line
@@ -51,8 +51,7 @@ def top_flows(
     )
     if top_n is not None:
         f = f.orderBy(F.desc("trip_count"), "pu_zone", "do_zone").limit(int(top_n))
-    lo = f.agg(F.min("trip_count")).scalar()
-    hi = f.agg(F.max("trip_count")).scalar()
+    lo, hi = _range(f, "trip_count", bounded=top_n is not None)
     width = F.when(
         hi > lo, F.lit(0.5) + F.lit(4.5) * (F.col("trip_count") - lo).cast("double") / (hi - lo)
     ).otherwise(F.lit(1.0))
@@ -68,6 +67,19 @@ def top_flows(
     )
 
 
+def _range(df: DataFrame, col: str, bounded: bool) -> tuple[Column, Column]:
+    """Smallest and largest value of ``col`` over all rows of ``df``.
+
+    For a result bounded by a top-N a window over the whole result is
+    cheapest (at most N rows meet in one task); otherwise two scalar
+    subqueries aggregate it in parallel.
+    """
+    if bounded:
+        w = Window.partitionBy()
+        return F.min(col).over(w), F.max(col).over(w)
+    return df.agg(F.min(col)).scalar(), df.agg(F.max(col)).scalar()
+
+
 def bundle_flows(flows: DataFrame, digits: int = 4) -> DataFrame:
     """Merge flows whose endpoints coincide after rounding to ``digits`` decimals.
 
@@ -105,10 +117,13 @@ def bundle_flows(flows: DataFrame, digits: int = 4) -> DataFrame:
     )
 
 
-def flow_layer(bundled: DataFrame) -> DataFrame:
-    """Bundled flows as a layer: line, width and a 0-1 intensity by trip count."""
-    lo = bundled.agg(F.min("trip_count")).scalar()
-    hi = bundled.agg(F.max("trip_count")).scalar()
+def flow_layer(bundled: DataFrame, bounded: bool = True) -> DataFrame:
+    """Bundled flows as a layer: line, width and a 0-1 intensity by trip count.
+
+    ``bounded`` says the bundles come from a top-N, so their range is taken
+    with a window over at most N rows.
+    """
+    lo, hi = _range(bundled, "trip_count", bounded)
     return bundled.select(
         "pu_x",
         "pu_y",

@@ -323,6 +323,22 @@ def regression_metrics(scored: DataFrame, label: str = "trip_count", prediction:
     return agg.where(F.col("n_test") > 0).select("n_test", "mae", "rmse", r2.alias("r2"))
 
 
+def zone_mean_baseline(tagged: DataFrame) -> DataFrame:
+    """Test metrics of predicting each zone's mean count over its 'train' rows.
+
+    A zone without train rows gets the mean over all train rows; no row at
+    all when the train or the test split is empty.
+    """
+    train = tagged.where(F.col("split") == "train")
+    means = train.groupBy("zone_id").agg(F.avg("trip_count").alias("_zm"))
+    overall = train.agg(F.avg("trip_count")).scalar()
+    test = tagged.where((F.col("split") == "test") & overall.isNotNull()).select("zone_id", "trip_count")
+    scored = test.join(means, "zone_id", "left").withColumn(
+        "prediction", F.coalesce(F.col("_zm"), overall).cast("double")
+    )
+    return regression_metrics(scored)
+
+
 def _calendar(days: list[_dt.date]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     dow = np.array([d.weekday() for d in days], dtype=float)
     month = np.array([d.month for d in days], dtype=float)

@@ -62,13 +62,14 @@ def heavy_flows(trips: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> Da
     k = math.ceil(1.0 / eps)
     pairs = trips.select(F.col("pu_zone").cast("string"), F.col("do_zone").cast("string"))
     summaries = pairs.mapInPandas(lambda it: _misra_gries(it, k), SUMMARY_SCHEMA)
-    total = summaries.where(F.col("pu_zone").isNull()).agg(F.sum("n")).scalar()
+    # The merged summaries (and the row count, under NULL zones) are read
+    # twice below, so they are written once instead of re-scanning the trips.
     merged = (
-        summaries.where(F.col("pu_zone").isNotNull())
-        .groupBy("pu_zone", "do_zone")
-        .agg(F.sum("n").cast("long").alias("est_count"))
+        summaries.groupBy("pu_zone", "do_zone").agg(F.sum("n").cast("long").alias("est_count")).checkpoint()
     )
-    return merged.where(F.col("est_count") >= F.lit(phi - eps) * total)
+    total = merged.where(F.col("pu_zone").isNull()).agg(F.sum("est_count")).scalar()
+    heavy = merged.where(F.col("pu_zone").isNotNull())
+    return heavy.where(F.col("est_count") >= F.lit(phi - eps) * total)
 
 
 def duration_seconds(trips: DataFrame) -> DataFrame:

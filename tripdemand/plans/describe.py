@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tripdemand.operators import demand, flows, quality
 from tripdemand.plans.load import TripInputs
 from tripdemand.sources import zones as zone_source
-from tripdemand.session import bounded_broadcast
+from tripdemand.session import bounded_broadcast, checkpoint_dir
 
 
 def weekly_demand(inputs: TripInputs) -> DataFrame:
@@ -36,8 +36,14 @@ def unknown_zone_trips(inputs: TripInputs) -> DataFrame:
 
 
 def top_flows(inputs: TripInputs, min_trips: int = 30000, top_n: int | None = 200) -> DataFrame:
-    """The busiest drawable origin-destination flows with centroids and widths."""
-    od = flows.od_counts(inputs.trips())
+    """The busiest drawable origin-destination flows with centroids and widths.
+
+    The pair table is read three ways (origins, both ends, the width range),
+    so it is aggregated once and checkpointed; it holds at most zones squared
+    rows, however many trips there are.
+    """
+    checkpoint_dir(inputs.spark)
+    od = flows.od_counts(inputs.trips()).checkpoint(eager=True)
     centroids = bounded_broadcast(flows.pickup_centroids(od, inputs.polygons()))
     return flows.top_flows(od, centroids, min_trips, top_n)
 
@@ -49,7 +55,7 @@ def flow_map(inputs: TripInputs, min_trips: int = 30000, top_n: int | None = 200
 
 def flow_layer(inputs: TripInputs, min_trips: int = 30000, top_n: int | None = 200) -> DataFrame:
     """Bundled flows with a 0-1 intensity by trip count."""
-    return flows.flow_layer(flow_map(inputs, min_trips, top_n))
+    return flows.flow_layer(flow_map(inputs, min_trips, top_n), bounded=top_n is not None)
 
 
 def zone_centroids(inputs: TripInputs) -> DataFrame:

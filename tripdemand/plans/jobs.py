@@ -153,6 +153,7 @@ def flow_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter pairs (share >= 0.1%) from one bounded-memory pass."""
+    checkpoint_dir(spark)
     return sketches.heavy_flows(inputs(spark, data_dir).trips(), phi=0.001, eps=0.0001)
 
 
@@ -237,15 +238,7 @@ def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_mean_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test error of predicting each zone's training mean."""
-    tagged = _tagged(spark, data_dir)
-    train = tagged.where(F.col("split") == "train")
-    zone_means = train.groupBy("zone_id").agg(F.avg("trip_count").alias("_zm"))
-    overall = train.agg(F.avg("trip_count")).scalar()
-    test = tagged.where(F.col("split") == "test").join(zone_means, "zone_id", "left")
-    scored = test.withColumn("prediction", F.coalesce(F.col("_zm"), overall).cast("double"))
-    has_train = train.limit(1).count() > 0
-    m = model.regression_metrics(scored)
-    return m if has_train else m.limit(0)
+    return model.zone_mean_baseline(_tagged(spark, data_dir))
 
 
 # --- forecasting --------------------------------------------------------------
