@@ -27,6 +27,7 @@ from tripdemand.operators import forecast as fc
 from tripdemand.operators import model as mdl
 from tripdemand.plans.load import TripInputs
 from tripdemand.session import bounded_broadcast, checkpoint_dir
+from tripdemand.sources import sinks
 from tripdemand.sources.zones import filter_zones
 
 FORECAST_SCALE = (0.0, 5000.0)
@@ -172,6 +173,25 @@ class DemandForecast:
             normalize(F.col("pred_trip_count"), F.lit(lo), F.lit(hi)).alias("intensity"),
         )
 
+    def write_outputs(self, out_dir: str) -> dict[str, str]:
+        """Write test metrics, the forecast CSV and its map layer under ``out_dir``.
+
+        The per-zone forecast is computed once and checkpointed, then read by
+        both the CSV and the layer.  Returns the written folders by name.
+        """
+        out = out_dir.rstrip("/")
+        checkpoint_dir(self.inputs.spark)
+        paths = {
+            "metrics": f"{out}/{self.side}_metrics",
+            "forecast": f"{out}/{self.side}_forecast",
+            "layer": f"{out}/{self.side}_forecast_layer",
+        }
+        sinks.write_csv(self.metrics(), paths["metrics"])
+        forecast = self.forecast().checkpoint(eager=True)
+        sinks.write_csv(forecast.orderBy(ZONE_COLUMN[self.side]), paths["forecast"])
+        sinks.write_geojson(sinks.zone_layer_features(self.map_layer(forecast)), paths["layer"])
+        return paths
+
 
 def _exists(spark, path: str) -> bool:
     """Whether a marker written by ``spark.write.text`` exists at ``path``."""
