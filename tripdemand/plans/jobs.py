@@ -165,10 +165,19 @@ def trip_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- modelling series and features -------------------------------------------
 
 
+def _period_trips(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
+    t = features.filter_period(inputs(spark, data_dir).trips(), side)
+    return t.select("pickup_ts", "dropoff_ts", "pu_zone", "do_zone")
+
+
 def period_trips_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips picked up inside the modelling period."""
-    t = features.filter_period(inputs(spark, data_dir).trips(), "pickup")
-    return t.select("pickup_ts", "dropoff_ts", "pu_zone", "do_zone")
+    return _period_trips(spark, data_dir, "pickup")
+
+
+def period_trips_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips dropped off inside the modelling period."""
+    return _period_trips(spark, data_dir, "dropoff")
 
 
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +223,8 @@ def demand_features_no_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.with_split(demand_features_pickup(spark, data_dir))
+def _tagged(spark: SparkSession, data_dir: str, side: str = "pickup") -> DataFrame:
+    return features.with_split(features.demand_features(_daily(spark, data_dir, side)))
 
 
 def split_sizes_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,6 +232,11 @@ def split_sizes_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.split_sizes(_tagged(spark, data_dir))
 
 
+def split_sizes_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the drop-off feature table per chronological split."""
+    return features.split_sizes(_tagged(spark, data_dir, "dropoff"))
+
+
 def zone_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup model's one-hot zone vocabulary with slots."""
     return features.zone_vocabulary(_tagged(spark, data_dir))
@@ -250,6 +264,12 @@ def forecast_targets_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_targets(_daily(spark, data_dir, "pickup"), i.allowed())
 
 
+def forecast_targets_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow-listed zones that occur in the daily drop-off series."""
+    i = inputs(spark, data_dir)
+    return forecast.forecast_targets(_daily(spark, data_dir, "dropoff"), i.allowed())
+
+
 def forecast_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every target zone crossed with every day of 2025."""
     return forecast.forecast_grid(forecast_targets_pickup(spark, data_dir))
@@ -318,11 +338,21 @@ def validation_curve_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_forecast(spark, data_dir, "pickup").validation_curve()
 
 
+def validation_curve_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation RMSE per boosting round of the drop-off model."""
+    return demand_forecast(spark, data_dir, "dropoff").validation_curve()
+
+
 def predict_test_split_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup model predictions for the test split."""
     return demand_forecast(spark, data_dir, "pickup").test_predictions()
 
 
+def predict_test_split_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-off model predictions for the test split."""
+    return demand_forecast(spark, data_dir, "dropoff").test_predictions()
+
+
 def evaluate_demand_model_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out MAE, RMSE and R-squared of the pickup model."""
     return demand_forecast(spark, data_dir, "pickup").metrics()
@@ -348,6 +378,11 @@ def forecast_map_layer_pickup(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_forecast(spark, data_dir, "pickup").map_layer()
 
 
+def forecast_map_layer_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow-listed zone shapes with their 2025 drop-off forecast, on a 0-5000 scale."""
+    return demand_forecast(spark, data_dir, "dropoff").map_layer()
+
+
 # --- data quality ---------------------------------------------------------------
 
 
