@@ -26,13 +26,14 @@ def test_job_matches_reference_sql(spark, name, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("min_trips,top_n", [(1, 200), (5, 25), (2, 1)])
-def test_top_flows_matches_sql_at_low_thresholds(spark, folder, min_trips, top_n):
+@pytest.mark.parametrize("name", ["top_flows", "flow_map", "flow_layer"])
+def test_flows_match_sql_at_low_thresholds(spark, folder, min_trips, top_n, name):
     from tripdemand.plans import describe
 
     data_dir = str(data_root() / folder)
     default = "SELECT 30000 AS min_trips, 200 AS top_n"
-    assert default in SQL["top_flows"]
-    sql = SQL["top_flows"].replace(default, f"SELECT {min_trips} AS min_trips, {top_n} AS top_n")
-    got = row_bag(describe.top_flows(jobs.inputs(spark, data_dir), min_trips, top_n).collect())
+    assert default in SQL[name]
+    sql = SQL[name].replace(default, f"SELECT {min_trips} AS min_trips, {top_n} AS top_n")
+    got = row_bag(getattr(describe, name)(jobs.inputs(spark, data_dir), min_trips, top_n).collect())
     want = row_bag(duckdb_rows(data_dir, sql))
     assert got == want
