@@ -242,6 +242,11 @@ def zone_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.zone_vocabulary(_tagged(spark, data_dir))
 
 
+def zone_vocabulary_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drop-off model's one-hot zone vocabulary with slots."""
+    return features.zone_vocabulary(_tagged(spark, data_dir, "dropoff"))
+
+
 def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense feature arrays and labels of the pickup model, tagged by split."""
     tagged = _tagged(spark, data_dir)
@@ -280,6 +285,11 @@ def forecast_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_seed(_daily(spark, data_dir, "pickup"), forecast_targets_pickup(spark, data_dir))
 
 
+def forecast_seed_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tail of each target zone's drop-off history."""
+    return forecast.forecast_seed(_daily(spark, data_dir, "dropoff"), forecast_targets_dropoff(spark, data_dir))
+
+
 def recursive_forecast_lag7(spark: SparkSession, data_dir: str) -> DataFrame:
     """2025 forecast with the seasonal model 'value seven steps back'."""
     return forecast.recursive_fixed(forecast_seed(spark, data_dir), "lag7")
