@@ -59,6 +59,9 @@ def _write(folder, files, upto):
             }
         )
         pq.write_table(t, path)
+        # Delivery order: the file source picks files up by modification time.
+        stamp = T0.timestamp() + 60 * i
+        os.utime(path, (stamp, stamp))
 
 
 @pytest.fixture()

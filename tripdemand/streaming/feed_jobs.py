@@ -13,18 +13,21 @@ for good, which is what "late messages still count" needs; on a cluster the
 RocksDB state store provider keeps that state on local disk, checkpointed
 to the shared checkpoint folder.
 
-The per-zone totals job keeps its own state as tables instead: the trips
-seen so far and a versioned totals table, merged once per micro-batch.
+The per-zone totals job keeps the trips counted so far in the state store
+through ``applyInPandasWithState`` and merges each batch's new trips into a
+versioned totals table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripdemand.sources import feed as feed_source
 
@@ -156,6 +159,24 @@ def late_messages(
 
 
 TOTALS_SCHEMA = "zone_id string, trips long, fare_total double, last_received timestamp_ntz"
+FIRST_SEEN_SCHEMA = "trip_uid string, pu_zone string, fare_amount double, received_at timestamp_ntz"
+
+
+def _first_unseen(key, batches, state: GroupState):
+    """Emit a trip's first message the first time its trip_uid is seen, then remember it.
+
+    Called once per trip_uid and micro-batch; ``state`` says whether an earlier
+    batch already counted the trip.  Within a batch the earliest message by
+    (received_at, feed_offset) is kept.
+    """
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.sort_values(["received_at", "feed_offset"], kind="stable").iloc[[0]]
+    state.update((True,))
+    yield first[["trip_uid", "pu_zone", "fare_amount", "received_at"]]
 
 
 def merge_zone_totals(
@@ -163,25 +184,30 @@ def merge_zone_totals(
 ) -> DataFrame:
     """Per-zone totals from the feed, merged into a table once per micro-batch.
 
-    Each batch keeps its first delivery per trip_uid, drops trips already
-    recorded by earlier batches, records the new ones in ``<out>/seen`` and
-    merges their counts into version ``batch_id`` of ``<out>/totals`` built
-    from the previous version.  Re-running a batch rebuilds the same version
-    from the same inputs, so a replay after a restart changes nothing.
+    The set of trips already counted lives in the streaming state store, one
+    entry per trip_uid, so each batch reads only the state of its own trips
+    (on a cluster the RocksDB provider keeps it on local disk, checkpointed
+    to shared storage).  A batch's new trips are merged into version
+    ``batch_id`` of ``<out>/totals``, built from the previous version.  A
+    batch re-run after a restart starts from the same state version and
+    rebuilds the same totals version, so a replay changes nothing.
+
+    Files are taken in arrival order, as a feed delivers them, so a trip's
+    first message is in the first batch that carries the trip; within that
+    batch the earliest by (received_at, feed_offset) is kept.
     """
-    seen_path, totals_path = f"{out}/seen", f"{out}/totals"
+    totals_path = f"{out}/totals"
     parsed = feed_source.parse_feed(feed_source.read_feed_stream(spark, source, max_files_per_trigger))
-    valid = feed_source.valid_messages(parsed)
+    valid = feed_source.valid_messages(parsed).select(
+        "trip_uid", "pu_zone", "fare_amount", "received_at", "feed_offset"
+    )
+    new_trips = valid.groupBy("trip_uid").applyInPandasWithState(
+        _first_unseen, FIRST_SEEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        firsts = feed_source.first_deliveries(batch).drop("copies")
-        seen = _read(s, seen_path, "trip_uid string, batch_id int")
-        earlier = seen.where(F.col("batch_id") < batch_id).select("trip_uid")
-        new = firsts.join(earlier, "trip_uid", "left_anti")
-        _write_batch(new.select("trip_uid", "pu_zone", "fare_amount", "received_at"), seen_path, batch_id)
-        fresh = s.read.parquet(f"{seen_path}/batch_id={batch_id}")
-        delta = fresh.groupBy(F.col("pu_zone").alias("zone_id")).agg(
+        delta = batch.groupBy(F.col("pu_zone").alias("zone_id")).agg(
             F.count("*").alias("trips"),
             F.sum("fare_amount").alias("fare_total"),
             F.max("received_at").alias("last_received"),
@@ -201,7 +227,7 @@ def merge_zone_totals(
         )
         merged.write.mode("overwrite").parquet(f"{totals_path}/version={batch_id}")
 
-    _run(valid.writeStream.foreachBatch(merge), "totals", checkpoint)
+    _run(new_trips.writeStream.outputMode("append").foreachBatch(merge), "totals", checkpoint)
     totals = _read(spark, totals_path, TOTALS_SCHEMA + ", version int")
     latest = totals.agg(F.max("version")).scalar()
     t = totals.where(F.col("version") == latest).drop("version")
