@@ -45,6 +45,16 @@ def test_heavy_flows_with_a_hot_pair_over_many_partitions(spark):
     assert 1000 - eps * len(rows) <= got[("1", "2")] <= 1000
 
 
+def test_heavy_flows_keeps_null_zones_apart(spark):
+    rows = [{"pu_zone": None, "do_zone": "2"}] * 40 + [{"pu_zone": "None", "do_zone": "2"}] * 30
+    rows += [{"pu_zone": str(i), "do_zone": str(i + 1)} for i in range(30)]
+    df = trips(spark, rows).repartition(3)
+    got = {(r.pu_zone, r.do_zone): r.est_count for r in sketches.heavy_flows(df, 0.2, 0.01).collect()}
+    exact = Counter((r["pu_zone"], r["do_zone"]) for r in rows)
+    _check_heavy(got, exact, len(rows), 0.2, 0.01)
+    assert set(got) == {(None, "2"), ("None", "2")}
+
+
 def test_heavy_flows_rejects_bad_bounds(spark):
     df = trips(spark, [{"pu_zone": "1", "do_zone": "2"}])
     with pytest.raises(ValueError):

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from tripdemand.workers import ship_by_value
 
-SUMMARY_SCHEMA = "pu_zone string, do_zone string, n long"
+SUMMARY_SCHEMA = "pu_zone string, do_zone string, n long, is_total boolean"
+# Stands for a NULL zone inside the pandas keys; it cannot occur in zone text.
+_NULL = "\x1e"
+_SEP = "\x1f"
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
@@ -25,7 +28,7 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
     Each Arrow batch is counted exactly, merged into the running summary and
     reduced back to k counters by subtracting the (k+1)-th largest count.
     Estimates undercount by at most rows / (k + 1).  The partition's row
-    count is emitted as one extra row with NULL zones.
+    count is emitted as one extra row flagged ``is_total``.
     """
     summary = pd.Series(dtype="int64")
     rows = 0
@@ -33,20 +36,20 @@ def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFra
         rows += len(b)
         if b.empty:
             continue
-        key = b["pu_zone"].astype(str) + "\x1f" + b["do_zone"].astype(str)
+        key = b["pu_zone"].fillna(_NULL).astype(str) + _SEP + b["do_zone"].fillna(_NULL).astype(str)
         summary = summary.add(key.value_counts(), fill_value=0).astype("int64")
         if len(summary) > k:
             cut = summary.nlargest(k + 1).iloc[-1]
             summary = summary[summary > cut] - cut
-    parts = summary.index.to_series().str.split("\x1f", n=1, expand=True) if len(summary) else None
+    parts = summary.index.to_series().str.split(_SEP, n=1, expand=True) if len(summary) else None
+
+    def zones(col: int) -> list:
+        return [None if z == _NULL else z for z in parts[col]] if parts is not None else []
+
     out = pd.DataFrame(
-        {
-            "pu_zone": parts[0].to_numpy() if parts is not None else [],
-            "do_zone": parts[1].to_numpy() if parts is not None else [],
-            "n": summary.to_numpy(dtype="int64"),
-        }
+        {"pu_zone": zones(0), "do_zone": zones(1), "n": summary.to_numpy(dtype="int64"), "is_total": False}
     )
-    yield pd.concat([out, pd.DataFrame({"pu_zone": [None], "do_zone": [None], "n": [rows]})])
+    yield pd.concat([out, pd.DataFrame({"pu_zone": [None], "do_zone": [None], "n": [rows], "is_total": [True]})])
 
 
 def heavy_flows(trips: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
@@ -55,20 +58,23 @@ def heavy_flows(trips: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> Da
     Every pair with true count >= phi*N appears, none below (phi - eps)*N,
     and est_count is within eps*N of the true count.  Each partition keeps a
     Misra-Gries summary of ceil(1/eps) counters; merging the summaries by
-    summing keeps the total undercount under eps*N.
+    summing keeps the total undercount under eps*N.  A NULL zone is a value
+    of its own.
     """
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
     k = math.ceil(1.0 / eps)
     pairs = trips.select(F.col("pu_zone").cast("string"), F.col("do_zone").cast("string"))
     summaries = pairs.mapInPandas(lambda it: _misra_gries(it, k), SUMMARY_SCHEMA)
-    # The merged summaries (and the row count, under NULL zones) are read
-    # twice below, so they are written once instead of re-scanning the trips.
+    # The merged summaries (and the row count) are read twice below, so they
+    # are written once instead of re-scanning the trips.
     merged = (
-        summaries.groupBy("pu_zone", "do_zone").agg(F.sum("n").cast("long").alias("est_count")).checkpoint()
+        summaries.groupBy("is_total", "pu_zone", "do_zone")
+        .agg(F.sum("n").cast("long").alias("est_count"))
+        .checkpoint()
     )
-    total = merged.where(F.col("pu_zone").isNull()).agg(F.sum("est_count")).scalar()
-    heavy = merged.where(F.col("pu_zone").isNotNull())
+    total = merged.where("is_total").agg(F.sum("est_count")).scalar()
+    heavy = merged.where(~F.col("is_total")).drop("is_total")
     return heavy.where(F.col("est_count") >= F.lit(phi - eps) * total)
 
 
