@@ -13,21 +13,18 @@ for good, which is what "late messages still count" needs; on a cluster the
 RocksDB state store provider keeps that state on local disk, checkpointed
 to the shared checkpoint folder.
 
-The per-zone totals job keeps the trips counted so far in the state store
-through ``applyInPandasWithState`` and merges each batch's new trips into a
-versioned totals table.
+The per-zone totals job finds each batch's new trips with a streaming
+aggregation on trip_uid and merges them into a versioned totals table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tripdemand.sources import feed as feed_source
 
@@ -159,38 +156,22 @@ def late_messages(
 
 
 TOTALS_SCHEMA = "zone_id string, trips long, fare_total double, last_received timestamp_ntz"
-FIRST_SEEN_SCHEMA = "trip_uid string, pu_zone string, fare_amount double, received_at timestamp_ntz"
-
-
-def _first_unseen(key, batches, state: GroupState):
-    """Emit a trip's first message the first time its trip_uid is seen, then remember it.
-
-    Called once per trip_uid and micro-batch; ``state`` says whether an earlier
-    batch already counted the trip.  Within a batch the earliest message by
-    (received_at, feed_offset) is kept.
-    """
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["received_at", "feed_offset"], kind="stable").iloc[[0]]
-    state.update((True,))
-    yield first[["trip_uid", "pu_zone", "fare_amount", "received_at"]]
-
-
 def merge_zone_totals(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Per-zone totals from the feed, merged into a table once per micro-batch.
 
-    The set of trips already counted lives in the streaming state store, one
-    entry per trip_uid, so each batch reads only the state of its own trips
-    (on a cluster the RocksDB provider keeps it on local disk, checkpointed
-    to shared storage).  A batch's new trips are merged into version
-    ``batch_id`` of ``<out>/totals``, built from the previous version.  A
-    batch re-run after a restart starts from the same state version and
-    rebuilds the same totals version, so a replay changes nothing.
+    A streaming aggregation on trip_uid keeps, in the state store, each
+    trip's earliest message by (received_at, feed_offset) and the first and
+    last micro-batch that carried it (``current_timestamp`` is the batch's
+    timestamp, recorded in the offset log, so a replay sees the same value).
+    A trip is new in a batch when both are that batch; only those rows are
+    merged into version ``batch_id`` of ``<out>/totals``, built from the
+    previous version.  Each batch touches only its own trips' state (on a
+    cluster the RocksDB provider keeps it on local disk, checkpointed to
+    shared storage).  A batch re-run after a restart starts from the same
+    state version and rebuilds the same totals version, so a replay changes
+    nothing.
 
     Files are taken in arrival order, as a feed delivers them, so a trip's
     first message is in the first batch that carries the trip; within that
@@ -198,12 +179,15 @@ def merge_zone_totals(
     """
     totals_path = f"{out}/totals"
     parsed = feed_source.parse_feed(feed_source.read_feed_stream(spark, source, max_files_per_trigger))
-    valid = feed_source.valid_messages(parsed).select(
-        "trip_uid", "pu_zone", "fare_amount", "received_at", "feed_offset"
-    )
-    new_trips = valid.groupBy("trip_uid").applyInPandasWithState(
-        _first_unseen, FIRST_SEEN_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    valid = feed_source.valid_messages(parsed).withColumn("_batch", F.current_timestamp())
+    per_trip = valid.groupBy("trip_uid").agg(
+        F.min_by(F.struct("pu_zone", "fare_amount", "received_at"), F.struct("received_at", "feed_offset")).alias(
+            "first"
+        ),
+        F.min("_batch").alias("first_batch"),
+        F.max("_batch").alias("last_batch"),
     )
+    new_trips = per_trip.where(F.col("first_batch") == F.col("last_batch")).select("trip_uid", "first.*")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
@@ -227,7 +211,7 @@ def merge_zone_totals(
         )
         merged.write.mode("overwrite").parquet(f"{totals_path}/version={batch_id}")
 
-    _run(new_trips.writeStream.outputMode("append").foreachBatch(merge), "totals", checkpoint)
+    _run(new_trips.writeStream.outputMode("update").foreachBatch(merge), "totals", checkpoint)
     totals = _read(spark, totals_path, TOTALS_SCHEMA + ", version int")
     latest = totals.agg(F.max("version")).scalar()
     t = totals.where(F.col("version") == latest).drop("version")
