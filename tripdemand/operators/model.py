@@ -37,7 +37,7 @@ from tripdemand.workers import ship_by_value
 
 @dataclass
 class BoostParams:
-    """Training settings.  Defaults follow the reference forecaster.
+    """Training settings of the demand forecaster: 500 rounds of depth 10, rate 0.05, sampling 0.8, patience 50.
 
     ``learning_rate`` is the shrinkage of a tree fitted to the residual.
     MLlib fits trees to the squared-error gradient, twice the residual, so
