@@ -223,6 +223,13 @@ def demand_features_no_leak(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def demand_features_no_leak_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-off features whose rolling mean and fill values use no future rows."""
+    return features.demand_features(
+        _daily(spark, data_dir, "dropoff"), include_current=False, fill_before=features.TRAIN_END
+    )
+
+
 def _tagged(spark: SparkSession, data_dir: str, side: str = "pickup") -> DataFrame:
     return features.with_split(features.demand_features(_daily(spark, data_dir, side)))
 
