@@ -16,24 +16,24 @@ DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Shared checkpoint folder of the cluster, as configured on the session.
+    """Shared checkpoint folder of the cluster: the same path on every call.
 
-    Reads ``spark.checkpoint.dir`` first and then the SparkContext's own
-    checkpoint directory.  On a cluster it raises when neither is set: jobs
-    that cut lineage or keep state need storage every executor can reach.
-    A local session without one gets a new folder of its own.
+    This is ``spark.checkpoint.dir``, or else the folder already set on the
+    SparkContext.  On a cluster it raises when neither is set: jobs that cut
+    lineage or keep state need storage every executor can reach.  A local
+    session without one gets one new folder, which it keeps.
     """
     sc = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
-    if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at shared storage before running this job"
-            )
-        # A single-machine session has no shared storage to name; use a fresh folder.
-        path = tempfile.mkdtemp(prefix="tripdemand-checkpoints-")
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir().rstrip("/")
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not sc.getCheckpointDir():
+        if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError(
+                    f"{CHECKPOINT_CONF} is not set; point it at shared storage before running this job"
+                )
+            root = tempfile.mkdtemp(prefix="tripdemand-checkpoints-")
+        sc.setCheckpointDir(root)
+    return (root or sc.getCheckpointDir()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -41,6 +41,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the checkpoint folder and read back.
+
+    Later steps then read the table instead of computing it again, also after
+    an executor is lost.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
 
