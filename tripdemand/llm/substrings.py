@@ -24,7 +24,7 @@ ship_by_value(__name__)
 # Perfect difference covers: every remainder of the period is a difference of two places.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
-OCCURRENCE = "key long, row long, place int, known boolean"
+OCCURRENCE = "key long, _row long, place int, known boolean"
 
 
 def period_for(window: int) -> int:
@@ -55,7 +55,7 @@ def _occurrences(keys: np.ndarray, rows: np.ndarray, places: np.ndarray) -> pa.R
             pa.array(np.concatenate([places, np.full(len(stand_in), -1)]).astype(np.int32)),
             pa.array(np.concatenate([known, np.zeros(len(stand_in), bool)])),
         ],
-        ["key", "row", "place", "known"],
+        ["key", "_row", "place", "known"],
     )
 
 
@@ -75,7 +75,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         text, place = _places(words, start)
         held = covered[place % period] & (words.counts()[text] >= window)
         keys = hasher.runs(hasher.words(words), start[held], window - period + 1)
-        yield _occurrences(keys, batch.column("row").to_numpy()[text[held]], place[held])
+        yield _occurrences(keys, batch.column("_row").to_numpy()[text[held]], place[held])
 
 
 def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +103,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         start = start[near[start]]
         text, place = _places(words, start)
         keys = hasher.runs(hasher.words(words), start, window)
-        yield _occurrences(keys, batch.column("row").to_numpy()[text], place)
+        yield _occurrences(keys, batch.column("_row").to_numpy()[text], place)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -125,7 +125,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         data = words.data[keep].tobytes()
         texts = [data[a:b].decode() for a, b in zip(left[:-1], left[1:])]
         texts = [t if r else old for t, r, old in zip(texts, removed, batch.column("text").to_pylist())]
-        columns = {name: batch.column(name) for name in batch.schema.names if name != "places"}
+        columns = {name: batch.column(name) for name in batch.schema.names if name not in ("places", "_row")}
         columns["text"] = pa.array(texts, batch.schema.field("text").type)
         columns["n_words"] = pa.array(words.counts().astype(np.int64))
         columns["n_removed"] = pa.array(removed.astype(np.int64))
@@ -133,10 +133,10 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
 
 
 def _repeated(occurrences: DataFrame) -> DataFrame:
-    """(row, places): the places of each row whose key occurs at least twice."""
+    """(_row, places): the places of each row whose key occurs at least twice."""
     twice = F.count("*").over(Window.partitionBy("key")) > 1
     found = occurrences.withColumn("twice", twice).where("(twice or known) and place >= 0")
-    return found.groupBy("row").agg(F.collect_set("place").alias("places"))
+    return found.groupBy("_row").agg(F.collect_set("place").alias("places"))
 
 
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -155,13 +155,12 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     other.  No rows give no rows.  Texts of rows are told apart by a 64-bit
     hash of doc_id and text.
     """
-    docs = docs.drop("n_words", "n_removed")
-    texts = docs.select(row_key().alias("row"), "text").where("text is not null")
+    docs = docs.drop("n_words", "n_removed", "_row").withColumn("_row", row_key())
+    texts = docs.select("_row", "text").where("text is not null")
     anchors = texts.mapInArrow(lambda batches: _anchors(batches, window), OCCURRENCE)
-    near = texts.join(_repeated(anchors), "row")
+    # Both joins deal out the same columns by the same key, so Spark shuffles the texts once.
+    near = docs.join(_repeated(anchors), "_row")
     windows = near.mapInArrow(lambda batches: _windows(batches, window), OCCURRENCE)
-    keyed = docs.withColumn("_row", row_key())
-    cuts = _repeated(windows).withColumnRenamed("row", "_row")
-    marked = keyed.join(cuts, "_row", "left").drop("_row")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
+    marked = docs.join(_repeated(windows), "_row", "left")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("_row").schema.fields)
     return marked.mapInArrow(lambda batches: _cut(batches, window), f"{fields}, n_words long, n_removed long")
