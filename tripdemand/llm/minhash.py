@@ -210,7 +210,8 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
     members = materialize(
         buckets.join(pivots, "bucket").select("pivot", "node", "n_shingles").distinct(), "candidates"
     )
-    wanted = members.select("node").distinct()
+    # The list of nodes grows with the corpus, so the plan does not depend on its size.
+    wanted = members.select("node").distinct().hint("merge")
     texts = docs.withColumnRenamed("doc_id", "node").join(wanted, "node")
     sets = materialize(
         texts.mapInArrow(lambda batches: _collect_sets(batches, length), "node long, shingles binary"), "shingles"
