@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripdemand.llm.bpe import decode_tokens, encode_texts, read_ranks, token_digests
+from tripdemand.llm.language import identify_language, train_language_model
 from tripdemand.llm.minhash import near_duplicates
+from tripdemand.llm.mixing import mix_sources
+from tripdemand.llm.quality import score_quality, train_quality_model
 from tripdemand.llm.substrings import remove_repeats
 from tripdemand.llm.text import WORD_PATTERN
 
@@ -14,6 +20,51 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _remainder(of: int) -> Column:
+    """A fixed fold of each document, from a checksum of its doc_id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
+
+
+def vocabulary_path(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words each document gives to a mix in which the sources weigh 5, 2, 1, repeating."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mixed = mix_sources(docs, weights=(5, 2, 1), most=3)
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document; a third is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(_remainder(3) == 1, F.lit(False))
+    model = train_language_model(docs.where(~held_out))
+    return identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document; a fifth of the labels is held out of training."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.coalesce(_remainder(5) == 0, F.lit(False))
+    labels = _table(spark, data_dir, "labels").where(~held_out).withColumnRenamed("quality", "label")
+    scored = score_quality(
+        docs.select("doc_id", "text", held_out.alias("held_out")), train_quality_model(docs, labels)
+    )
+    return scored.drop("text").withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's tokens, and a digest of the text they decode to."""
+    ranks = read_ranks(vocabulary_path())
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_digests(decode_tokens(encode_texts(docs, ranks).drop("text"), ranks))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by word pairs that are 80 % alike."""
     return near_duplicates(_table(spark, data_dir, "documents"), length=2, percent=80)
