@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ ship_by_value(__name__)
 # The split pattern of the byte-level vocabularies; each match is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# States or pieces kept at most; a full table is emptied and filled anew.
-KEPT = 1 << 20
+# Pieces kept at most, and half the moves; a full table is emptied and filled anew.
+KEPT = 1 << 18
+NEVER = 1 << 62
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -58,11 +60,17 @@ class Transducer:
     def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours by rank, the lowest and leftmost first."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 62:
-                break
+
+        def rank(i: int) -> int:
+            return self.ranks.get(parts[i] + parts[i + 1], NEVER)
+
+        ranks = [rank(i) for i in range(len(parts) - 1)]
+        while ranks and (lowest := min(ranks)) < NEVER:
+            at = ranks.index(lowest)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del ranks[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[i] = rank(i)
         return [self.ranks[p] for p in parts]
 
     def holds(self, *tokens: int) -> bool:
@@ -70,7 +78,9 @@ class Transducer:
         if tokens not in self.stable:
             if len(self.stable) > KEPT:
                 self.stable.clear()
-            self.stable[tokens] = tuple(self.merge(b"".join(self.tokens[t] for t in tokens))) == tokens
+            joined = b"".join(self.tokens[t] for t in tokens)
+            whole = len(tokens) > 1 and joined in self.ranks
+            self.stable[tokens] = not whole and tuple(self.merge(joined)) == tokens
         return self.stable[tokens]
 
     def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
@@ -96,7 +106,7 @@ class Transducer:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.moves) > KEPT:
+        if len(self.moves) > 2 * KEPT:
             self.clear()
         state, out = 0, []
         for byte in piece:
@@ -113,11 +123,13 @@ class Encoder(dict):
     """Tokens by piece of text, looked up or read by the transducer."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        import regex
-
+        super().__init__()
         self.transducer = Transducer(ranks)
         self.split = regex.compile(SPLIT_PATTERN)
 
+    def __reduce__(self):
+        return Encoder, (self.transducer.ranks,)
+
     def __missing__(self, piece: str) -> list[int]:
         if len(self) > KEPT:
             self.clear()
@@ -154,10 +166,11 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     A null or empty text has no tokens.  An older column of that name is replaced.
     """
     docs = docs.drop("tokens")
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    # A worker keeps the broadcast encoder, and the states it has made, from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value
         for batch in chunks(batches):
             tokens = [encoder.encode(text or "") for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, tokens)]).astype(np.int32)

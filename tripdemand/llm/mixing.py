@@ -6,7 +6,8 @@ share, and the cube method turns the chances into a choice: it moves three
 documents' chances at a time along the one direction that changes neither the
 expected number of documents nor the expected words, until one chance is 0 or 1.
 At most two documents of a block stay open.  They go on to larger blocks, and
-only the few left at the end are rounded.
+only the few left at the end are rounded, with a few more that were set aside
+so that rounding a long document can be made up for.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ ship_by_value(__name__)
 
 # Documents of a source for each block of the first and of the second flight.
 BLOCKS = (1_000, 250_000)
+# Documents of a source that are set aside for the landing, on average.
+RESERVE = 24
 NEAR = 1e-9
 
 
@@ -108,9 +111,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], most: float)
     )
 
 
-def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3
-) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
     """How often each document goes into a mix with the sources at their targets.
 
     ``docs`` needs doc_id, source and text.  Keeps its rows and columns and adds
@@ -139,7 +140,8 @@ def mix_sources(
     open_units = rated.select(
         "unit", "source", "count", "size", "n_units", (F.col("rate") - F.floor("rate")).alias("chance")
     )
-    settled = []
+    aside = F.expr(f"pmod(xxhash64(unit, 1), n_units) < {RESERVE}")
+    reserve, open_units, settled = open_units.where(aside), open_units.where(~aside), []
     for per_block in BLOCKS:
         blocks = F.ceil(F.col("n_units") / per_block)
         block = F.xxhash64("source", F.pmod(F.xxhash64("unit"), blocks), F.lit(per_block))
@@ -152,7 +154,8 @@ def mix_sources(
         flown = materialize(flown, "flight")
         settled.append(flown.where("chance in (0, 1)"))
         open_units = flown.where("chance not in (0, 1)")
-    settled.append(open_units.groupBy("source").applyInPandas(land, open_units.schema))
+    left = open_units.union(reserve.select(open_units.columns))
+    settled.append(left.groupBy("source").applyInPandas(land, left.schema))
     choice = settled[0].union(settled[1]).union(settled[2]).select("unit", F.col("source").alias("_source"), "chance")
     chosen = sized.join(choice, (sized["unit"] == choice["unit"]) & F.col("source").eqNullSafe(F.col("_source")))
     chosen = chosen.drop("unit", "_source").withColumnRenamed("source", "_source")
