@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdemand.llm.bpe import decode_tokens, encode_texts, read_ranks, token_digests
+from tripdemand.llm.chat import rotate_perspectives
 from tripdemand.llm.language import identify_language, train_language_model
 from tripdemand.llm.minhash import near_duplicates
 from tripdemand.llm.mixing import mix_sources
 from tripdemand.llm.quality import score_quality, train_quality_model
+from tripdemand.llm.rules import apply_quality_rules
 from tripdemand.llm.substrings import remove_repeats
 from tripdemand.llm.text import WORD_PATTERN
+from tripdemand.llm.topk import exact_top_k
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +50,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
 
 
+def documents_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    return apply_quality_rules(_table(spark, data_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document; a fifth of the labels is held out of training."""
     docs = _table(spark, data_dir, "documents")
@@ -77,3 +85,19 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeats(docs, window=35).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256")
     )
+
+
+def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation rendered for every participant, with the characters to learn."""
+    return rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth vector, by inner product of whole sixty-fourths."""
+    usable = "x -> x is not null and not isnan(x) and abs(x) < double('infinity')"
+    vectors = (
+        _table(spark, data_dir, "embeddings")
+        .where(f"embedding is not null and forall(embedding, {usable})")
+        .select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    )
+    return exact_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)

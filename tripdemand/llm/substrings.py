@@ -33,8 +33,12 @@ def period_for(window: int) -> int:
 
 
 def row_key() -> Column:
-    """Names a row by its content, so rows need no unique or non-null doc_id."""
-    return F.xxhash64("doc_id", "text")
+    """Names a row by its doc_id and 16 bits of its text, so rows may repeat or lack a doc_id.
+
+    Keys of small doc_ids compress well, and every occurrence that is shuffled has one.
+    """
+    text = F.xxhash64("text")
+    return F.shiftleft(F.coalesce(F.col("doc_id").cast("long"), text), 16).bitwiseOR(text.bitwiseAND(0xFFFF))
 
 
 def _occurrences(keys: np.ndarray, rows: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
@@ -152,8 +156,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     Null texts stay null and texts shorter than the window stay as they are,
     with n_removed 0.  Rows that repeat each other exactly are repeats of each
-    other.  No rows give no rows.  Texts of rows are told apart by a 64-bit
-    hash of doc_id and text.
+    other.  No rows give no rows.
     """
     docs = docs.drop("n_words", "n_removed", "_row").withColumn("_row", row_key())
     texts = docs.select("_row", "text").where("text is not null")
