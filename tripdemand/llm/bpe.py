@@ -29,8 +29,9 @@ ship_by_value(__name__)
 # The split pattern of the byte-level vocabularies; each match is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Pieces kept at most, and half the moves; a full table is emptied and filled anew.
-KEPT = 1 << 18
+# Bounds on what a worker keeps.  Full tables are emptied and filled anew.
+KEPT_PIECES = 1 << 17
+KEPT_MOVES = 1 << 19
 NEVER = 1 << 62
 
 
@@ -76,7 +77,7 @@ class Transducer:
     def holds(self, *tokens: int) -> bool:
         """Whether merging the joined bytes of these tokens gives them back."""
         if tokens not in self.stable:
-            if len(self.stable) > KEPT:
+            if len(self.stable) > KEPT_MOVES:
                 self.stable.clear()
             joined = b"".join(self.tokens[t] for t in tokens)
             whole = len(tokens) > 1 and joined in self.ranks
@@ -106,7 +107,7 @@ class Transducer:
     def encode(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        if len(self.moves) > 2 * KEPT:
+        if len(self.moves) > KEPT_MOVES:
             self.clear()
         state, out = 0, []
         for byte in piece:
@@ -124,6 +125,7 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self.older: dict[str, list[int]] = {}
         self.transducer = Transducer(ranks)
         self.split = regex.compile(SPLIT_PATTERN)
 
@@ -131,9 +133,10 @@ class Encoder(dict):
         return Encoder, (self.transducer.ranks,)
 
     def __missing__(self, piece: str) -> list[int]:
-        if len(self) > KEPT:
+        if len(self) > KEPT_PIECES:  # pieces still in use come back from the older table
+            self.older = dict(self)
             self.clear()
-        tokens = self.transducer.encode(piece.encode())
+        tokens = self.older.get(piece) or self.transducer.encode(piece.encode())
         if len(piece) < 100:
             self[piece] = tokens
         return tokens
@@ -189,9 +192,12 @@ def decode_tokens(rows: DataFrame, ranks: dict[bytes, int], step: int = 1 << 16)
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for row in batch.column("tokens"):
+            column = batch.column("tokens")
+            ids = column.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum([n or 0 for n in column.value_lengths().to_pylist()])
+            for row in np.split(ids, ends[:-1]):
                 decoder = StreamDecoder(shared.value)
-                tokens = row.as_py() or []
+                tokens = row.tolist()
                 parts = [decoder.feed(tokens[i : i + step]) for i in range(0, len(tokens), step)]
                 texts.append("".join(parts) + decoder.feed([], final=True))
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])

@@ -78,7 +78,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         start = runs_within(words, window - period + 1)
         text, place = _places(words, start)
         held = covered[place % period] & (words.counts()[text] >= window)
-        keys = hasher.runs(hasher.words(words), start[held], window - period + 1)
+        # Anchors only point at windows to compare, so 48 bits do and take less to shuffle.
+        keys = hasher.runs(hasher.words(words), start[held], window - period + 1) >> np.uint64(16)
         yield _occurrences(keys, batch.column("_row").to_numpy()[text[held]], place[held])
 
 
