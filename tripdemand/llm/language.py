@@ -32,9 +32,10 @@ def codewords(n: int, seed: int = 3) -> np.ndarray:
     Up to six classes get every way to split them in two, beyond that the best
     of many random codes by the distance of the closest two rows.
     """
+    if n < 2:
+        return np.ones((n, 1), int)
     if n <= 6:
-        splits = [(1, *rest) for rest in product((1, -1), repeat=max(n - 1, 0)) if -1 in rest]
-        return np.array(splits or [(1,) * n]).T.reshape(n, -1)
+        return np.array([(1, *rest) for rest in product((1, -1), repeat=n - 1) if -1 in rest]).T
     rng = np.random.default_rng(seed)
     length = 15 * int(np.ceil(np.log2(n)))
 
