@@ -307,7 +307,7 @@ def recursive_forecast_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.recursive_fixed(forecast_seed(spark, data_dir), "rolling")
 
 
-_MODELS: dict[str, DemandForecast] = {}
+_MODELS: dict[tuple[str, str], DemandForecast] = {}
 
 
 def _data_fingerprint(data_dir: str) -> list:
@@ -334,10 +334,12 @@ def demand_forecast(
     p = params or model.BoostParams()
     key = json.dumps([_data_fingerprint(data_dir), side, p.fingerprint()], sort_keys=True)
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    if digest not in _MODELS:
+    # A forecaster belongs to the application that made it; another loads the stored model.
+    name = (spark.sparkContext.applicationId, digest)
+    if name not in _MODELS:
         model_dir = f"{checkpoint_dir(spark)}/models/{side}-{digest}"
-        _MODELS[digest] = DemandForecast(inputs(spark, data_dir), side, p, model_dir)
-    return _MODELS[digest]
+        _MODELS[name] = DemandForecast(inputs(spark, data_dir), side, p, model_dir)
+    return _MODELS[name]
 
 
 def train_demand_model_pickup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,19 +96,39 @@ def conform(df: DataFrame) -> DataFrame:
     return df.select(*[_conform_column(df, by_name.get(f.name), f) for f in TRIP_SCHEMA.fields])
 
 
+def _paths_by_schema(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(schema, path) of everything to read at a path: itself, or its files if their types differ.
+
+    A folder's files may each lack columns that others have, so their schemas
+    are merged.  Spark merges columns but not types.
+    """
+    try:
+        return [(_merged(spark, path).schema.json(), path)]
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        files = sorted(spark.read.parquet(path).inputFiles())
+        return [(spark.read.parquet(f).schema.json(), f) for f in files]
+
+
+def _merged(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
+
+
 def read_raw_trips(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read trip files and conform them to ``TRIP_SCHEMA``, repeats kept, no fill.
+    """Read trip files and folders and conform them to ``TRIP_SCHEMA``, repeats kept, no fill.
 
-    Paths with identical physical schemas are grouped into one scan each;
-    the groups are combined with ``unionByName``.
+    A folder gives the same rows as its files given one by one, whatever
+    columns and types each has.  Paths with the same schema are one scan; the
+    scans are combined with ``unionByName``.
     """
     if isinstance(paths, str):
         paths = [paths]
     groups: dict[str, list[str]] = {}
     for p in paths:
-        key = spark.read.parquet(p).schema.json()
-        groups.setdefault(key, []).append(p)
-    frames = [conform(spark.read.parquet(*ps)) for ps in groups.values()]
+        for schema, part in _paths_by_schema(spark, p):
+            groups.setdefault(schema, []).append(part)
+    frames = [conform(_merged(spark, *ps)) for ps in groups.values()]
     return union_trips(frames)
 
 

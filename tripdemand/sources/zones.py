@@ -90,12 +90,16 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
     A FeatureCollection is one JSON document and so is read by a single task;
     a zone map is small enough for that.  feature_no is the feature's position.
     """
-    raw = spark.read.text(path, wholetext=True)
+    file = F.col("_metadata.file_path").alias("file")
+    raw = spark.read.text(path, wholetext=True).select("value", file)
     doc = F.from_json(F.col("value"), "struct<type:string, features:array<string>>")
-    coll = raw.select(doc.alias("d")).where(F.col("d.type") == "FeatureCollection")
+    coll = raw.select("file", doc.alias("d")).where(F.col("d.type") == "FeatureCollection")
     feats = coll.select(F.posexplode("d.features").alias("feature_no", "feature"))
     lines = (
         spark.read.text(path)
+        .select("value", file)
+        # A collection may also have one feature per line.
+        .join(coll.select("file"), "file", "left_anti")
         .where(F.get_json_object("value", "$.type") == "Feature")
         .select(
             (F.monotonically_increasing_id()).alias("feature_no"), F.col("value").alias("feature")
@@ -118,7 +122,7 @@ def filter_zones(df: DataFrame, allowed: DataFrame | None, col: str = "zone_id")
     """Keep rows whose id is on the allow-list (a left-semi join); all rows when None."""
     if allowed is None:
         return df
-    return df.join(F.broadcast(allowed.withColumnRenamed("zone_id", col)), col, "left_semi")
+    return df.join(allowed.withColumnRenamed("zone_id", col), col, "left_semi")
 
 
 def zone_polygons(zones: DataFrame, allowed: DataFrame | None) -> DataFrame:
