@@ -51,6 +51,16 @@ CASES = [
     (_with(pickup_datetime="2024-13-45 00:00:00"), "bad_time"),
     (_with(do_location_id=114.5), "bad_zone"),
     (_with(do_location_id="11a"), "bad_zone"),
+    (json.dumps(GOOD) + " trailing", "not_json"),
+    (json.dumps(GOOD) + "{}", "not_json"),
+    (json.dumps(GOOD) + "," + json.dumps(GOOD), "not_json"),
+    (json.dumps(GOOD) + "] trailing", "not_json"),
+    (_with(do_location_id="161\n"), "bad_zone"),
+    (_with(pickup_datetime="2024-12-01 00:10:26\n"), "bad_time"),
+    (_with(do_location_id=161.0), "bad_zone"),
+    (json.dumps(GOOD)[:-1] + ', "note": "again"}', None),
+    (_with(pu_location_id="00" + "7" * 45, do_location_id=int("8" * 45)), None),
+    (_with(pu_location_id="000", do_location_id=int("9" * 25)), None),
 ]
 
 
@@ -73,6 +83,10 @@ def test_valid_row_fields(parsed):
     assert (r.passenger_count, r.payment_type, r.fare_amount) == (None, 1, 19.4)
 
 
+def test_long_zone_ids_keep_every_digit(parsed):
+    assert [(r.pu_zone, r.do_zone) for r in parsed[-2:]] == [("7" * 45, "8" * 45), ("0", "9" * 25)]
+
+
 def test_first_delivery_wins(spark):
     base = dt.datetime(2024, 12, 1, 1, 0, 0)
     p = json.dumps(GOOD)

@@ -5,11 +5,12 @@ VARIANT type, which keeps each field's JSON type, so a zone id sent as the
 number 161 and as the string "161" are both accepted while 161.5 is not.
 The parser works the same on a batch DataFrame and on a stream.
 
-Reject reasons, first match wins: ``not_json`` (empty, not JSON, cut off or
-not an object), ``missing_field`` (a required field absent, null, or an
+Reject reasons, first match wins: ``not_json`` (empty, not JSON, cut off, not
+an object, or followed by anything else), ``missing_field`` (a required field absent, null, or an
 empty trip_uid), ``bad_time`` (a time not of the form
 ``YYYY-MM-DD HH:MM:SS`` with 'T' or a space in the middle), ``bad_zone``
-(a zone id that is neither a JSON integer nor a string of digits).
+(a zone id that is neither a JSON integer nor a string of digits).  Where a
+message repeats a key, its last value counts.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ FEED_SCHEMA = T.StructType(
 )
 
 REQUIRED = ("trip_uid", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id")
-TIME_FORM = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}$"
-INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+TIME_FORM = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z"
+REPEATED_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
+
+# Input of one micro-batch unless a number of files is given.
+BATCH_BYTES = 16 << 30
 
 VALID_COLUMNS = [
     "feed_offset",
@@ -67,23 +71,39 @@ def _time(v: Column, name: str) -> tuple[Column, Column]:
 
 
 def _zone(v: Column, name: str) -> tuple[Column, Column]:
+    """The zone id as decimal text without leading zeros, however long it is."""
     f = _field(v, name)
-    t = F.schema_of_variant(f)
-    s = F.try_variant_get(v, f"$.{name}", "string")
-    as_int = F.when(t.isin(*INTEGER_TYPES), F.try_variant_get(v, f"$.{name}", "bigint"))
-    as_digits = F.when((t == "STRING") & s.rlike(r"^[0-9]+$"), s.try_cast("decimal(38,0)"))
-    text = F.coalesce(as_int.cast("string"), as_digits.cast("string"))
-    return text, text.isNotNull()
+    kind = F.schema_of_variant(f)
+    digits = F.when(kind == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
+    # A variant keeps no more than 38 digits of a number; the payload has them all.
+    number = F.when(kind == "BIGINT", F.try_variant_get(v, f"$.{name}", "bigint").cast("string")).when(
+        kind.startswith("DECIMAL") | (kind == "DOUBLE"), F.get_json_object("payload", f"$.{name}")
+    )
+    text = F.when(digits.rlike(r"^[0-9]+\z"), digits).when(number.rlike(r"^-?[0-9]+\z"), number)
+    return F.regexp_replace(text, "^0+(?=[0-9])", ""), text.isNotNull()
+
+
+def _parsed(payload: str) -> Column:
+    """The payload as a variant; NULL unless it is exactly one JSON value.
+
+    The parser stops after the first value.  So the payload is read as the first
+    of two list items, the second being its own hash: text after the value, or a
+    second value, moves or hides the hash.
+    """
+    check = F.xxhash64(payload)
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), check.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(pair, "$[1]", "bigint") == check
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def parse_feed(messages: DataFrame) -> DataFrame:
     """Parse feed messages; keeps every message with ``reason`` NULL when valid.
 
     Output columns: the valid-trip columns (NULL for rejects), ``reason`` and
-    the original ``payload``.
+    the original ``payload``.  Sets the session to accept repeated JSON keys.
     """
-    v = F.try_parse_json("payload")
-    m = messages.withColumn("_v", v)
+    messages.sparkSession.conf.set(REPEATED_KEYS_CONF, "true")
+    m = messages.withColumn("_v", _parsed("payload"))
     v = F.col("_v")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     uid = F.try_variant_get(v, "$.trip_uid", "string")
@@ -148,10 +168,15 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a stream of message files (a folder, a glob or one file)."""
+    """The feed as a stream of message files (a folder, a glob or one file).
+
+    A micro-batch takes ``max_files_per_trigger`` files, or else about 16 GB.
+    """
     r = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        r = r.option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isfile(path):
         # The file source watches folders; a one-file glob watches just this file.
         folder, name = os.path.split(path)
