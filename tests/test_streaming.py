@@ -84,11 +84,11 @@ def test_restart_picks_up_new_files_without_double_counting(spark, work):
     files = _files()
     keys = {"zone_id": F.col("pu_zone"), "day": F.to_date("pickup_ts")}
     _write(src, files, 2)
-    feed_jobs.distinct_trip_counts(spark, src, out, ck, keys, "trips", "daily", max_files_per_trigger=1)
+    feed_jobs.trip_totals(spark, src, out, ck, keys, "daily", max_files_per_trigger=1)
     _write(src, files, 3)
-    got = feed_jobs.distinct_trip_counts(spark, src, out, ck, keys, "trips", "daily", max_files_per_trigger=1)
+    got = feed_jobs.trip_totals(spark, src, out, ck, keys, "daily", max_files_per_trigger=1)
     assert {(r.zone_id, str(r.day)): r.trips for r in got.collect()} == {("1", "2024-12-01"): 2, ("2", "2024-12-01"): 2}
-    again = feed_jobs.distinct_trip_counts(spark, src, out, ck, keys, "trips", "daily", max_files_per_trigger=1)
+    again = feed_jobs.trip_totals(spark, src, out, ck, keys, "daily", max_files_per_trigger=1)
     assert sorted(again.collect()) == sorted(got.collect())
 
 
@@ -102,7 +102,7 @@ def test_dedup_state_spans_batches(spark, work):
 def test_zone_totals_survive_a_replayed_batch(spark, work):
     src, out, ck = work
     _write(src, _files(), 3)
-    first = {r.zone_id: r for r in feed_jobs.merge_zone_totals(spark, src, out, ck, 1).collect()}
+    first = {r.zone_id: r for r in feed_jobs.trip_totals(spark, src, out, ck, {"zone_id": F.col("pu_zone")}, "totals", 1).collect()}
     assert (first["1"].trips, first["1"].fare_total) == (2, 10.0)
     assert first["1"].last_received == T0 + dt.timedelta(minutes=21)
     assert first["2"].trips == 2
@@ -113,12 +113,32 @@ def test_zone_totals_survive_a_replayed_batch(spark, work):
     crc = os.path.join(commits, f".{last}.crc")
     if os.path.exists(crc):
         os.remove(crc)
-    again = {r.zone_id: r for r in feed_jobs.merge_zone_totals(spark, src, out, ck, 1).collect()}
+    again = {r.zone_id: r for r in feed_jobs.trip_totals(spark, src, out, ck, {"zone_id": F.col("pu_zone")}, "totals", 1).collect()}
     assert {z: (r.trips, r.fare_total, r.last_received) for z, r in again.items()} == {
         z: (r.trips, r.fare_total, r.last_received) for z, r in first.items()
     }
 
 
+def test_an_earlier_message_in_a_later_batch_replaces_the_counted_one(spark, work):
+    src, out, ck = work
+    # The file that is read first holds messages received later: t1 is counted in
+    # zone 9, until its first message says zone 1.
+    files = [[(9, _msg("t1", 9, 5, fare=50.0)), (8, _msg("t2", 9, 6, fare=7.0))], [(1, _msg("t1", 1, 0)), (2, _msg("t3", 1, 0))]]
+    keys = {"zone_id": F.col("pu_zone")}
+    _write(src, files, 1)
+    late = os.path.join(src, "part-000.parquet")
+    t = pq.read_table(late)
+    moved = pa.array([T0 + dt.timedelta(days=1), T0 + dt.timedelta(hours=9)], pa.timestamp("us"))
+    pq.write_table(t.set_column(2, "received_at", moved), late)
+    os.utime(late, (T0.timestamp(), T0.timestamp()))
+    before = feed_jobs.trip_totals(spark, src, out, ck, keys, "totals", 1).collect()
+    assert [(r.zone_id, r.trips, r.fare_total) for r in before] == [("9", 2, 57.0)]
+    _write(src, files, 2)
+    after = {r.zone_id: r for r in feed_jobs.trip_totals(spark, src, out, ck, keys, "totals", 1).collect()}
+    assert {z: (r.trips, r.fare_total) for z, r in after.items()} == {"9": (1, 7.0), "1": (2, 20.0)}
+    assert after["9"].last_received == T0 + dt.timedelta(hours=9)
+
+
 def test_late_messages(spark, work):
     src, out, ck = work
     _write(src, _files(), 3)
@@ -137,5 +157,5 @@ def test_stream_counts_equal_batch_counts(spark, mid_dir):
 
     out = tempfile.mkdtemp(prefix="tripdemand-od-")
     keys = {"pu_zone": F.col("pu_zone"), "do_zone": F.col("do_zone")}
-    got = feed_jobs.distinct_trip_counts(spark, path, out, f"{out}/_ck", keys, "trip_count", "od")
-    assert {(r.pu_zone, r.do_zone): r.trip_count for r in got.collect()} == want
+    got = feed_jobs.trip_totals(spark, path, out, f"{out}/_ck", keys, "od")
+    assert {(r.pu_zone, r.do_zone): r.trips for r in got.collect()} == want

@@ -15,7 +15,7 @@ import hashlib
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdemand.operators import demand, features, flows, forecast, model, quality, sketches
@@ -483,27 +483,27 @@ def approx_distinct_trips_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_trips_per_day(feed_source.valid_messages(_feed(spark, data_dir)))
 
 
-def _stream_counts(spark, data_dir, name, keys, count_col):
+def _trip_totals(spark: SparkSession, data_dir: str, name: str, keys: dict[str, Column]) -> DataFrame:
     out = scratch_path(spark, f"feed-{name}")
-    return feed_jobs.distinct_trip_counts(spark, _feed_path(data_dir), out, f"{out}/_checkpoints", keys, count_col, name)
+    return feed_jobs.trip_totals(spark, _feed_path(data_dir), out, f"{out}/_checkpoints", keys, name)
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming distinct trips per pickup zone and pickup day."""
     keys = {"zone_id": F.col("pu_zone"), "day": F.to_date("pickup_ts")}
-    return _stream_counts(spark, data_dir, "daily", keys, "trips")
+    return _trip_totals(spark, data_dir, "daily", keys).select(*keys, "trips")
 
 
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming distinct trips per pickup zone and pickup hour."""
-    keys = {"zone_id": F.col("pu_zone"), "window_start": F.window("pickup_ts", "1 hour")["start"]}
-    return _stream_counts(spark, data_dir, "hourly", keys, "trips")
+    keys = {"zone_id": F.col("pu_zone"), "window_start": F.date_trunc("hour", "pickup_ts").cast("timestamp_ntz")}
+    return _trip_totals(spark, data_dir, "hourly", keys).select(*keys, "trips")
 
 
 def stream_od_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming distinct trips per origin-destination pair."""
     keys = {"pu_zone": F.col("pu_zone"), "do_zone": F.col("do_zone")}
-    return _stream_counts(spark, data_dir, "od", keys, "trip_count")
+    return _trip_totals(spark, data_dir, "od", keys).select(*keys, F.col("trips").alias("trip_count"))
 
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,5 +514,4 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-zone trip, fare and last-arrival totals merged per micro-batch."""
-    out = scratch_path(spark, "feed-totals")
-    return feed_jobs.merge_zone_totals(spark, _feed_path(data_dir), out, f"{out}/_checkpoints")
+    return _trip_totals(spark, data_dir, "zones", {"zone_id": F.col("pu_zone")})

@@ -6,15 +6,11 @@ restarts where it left off.  Sinks are written per micro-batch into folders
 named by batch id and overwritten on replay, which makes a batch that is
 re-run after a failure land exactly once.
 
-Live counts use Spark's state store: ``dropDuplicates`` on trip_uid keeps
-every trip counted once however late a redelivery arrives, and the grouped
-count is kept per key across batches.  With no watermark the state is kept
-for good, which is what "late messages still count" needs; on a cluster the
-RocksDB state store provider keeps that state on local disk, checkpointed
-to the shared checkpoint folder.
-
-The per-zone totals job finds each batch's new trips with a streaming
-aggregation on trip_uid and merges them into a versioned totals table.
+Live totals count each trip once, with the fields of its first message, also
+when that message arrives after a later one.  The state store keeps one small
+row per trip for good, since a redelivery may come at any time; the jobs use
+the RocksDB provider, which keeps state on local disk and saves it to the
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -22,18 +18,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tripdemand.sources import feed as feed_source
 
 
-def _run(writer, name: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
-    q = writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start()
-    if wait:
-        q.awaitTermination()
-    return q
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(df: DataFrame, writer: DataStreamWriter, name: str, checkpoint: str) -> None:
+    """Process everything that waits in the source, then stop."""
+    df.sparkSession.conf.set(STATE_STORE_CONF, ROCKSDB)
+    writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start().awaitTermination()
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -51,8 +50,9 @@ def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFram
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row per key from update-mode batch outputs (column batch_id)."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return updates.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
+    rest = [c for c in updates.columns if c not in (*keys, "batch_id")]
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_newest"))
+    return newest.select(*keys, "_newest.*")
 
 
 def ingest_feed(
@@ -72,7 +72,7 @@ def ingest_feed(
         _write_batch(feed_source.rejected_messages(batch), bad_path, batch_id)
         batch.unpersist()
 
-    _run(parsed.writeStream.foreachBatch(sink), "ingest", checkpoint)
+    _run(parsed, parsed.writeStream.foreachBatch(sink), "ingest", checkpoint)
     return trips_path, bad_path
 
 
@@ -90,44 +90,91 @@ def dedup_feed(
         feed_source.parse_feed(feed_source.read_feed_stream(spark, source, max_files_per_trigger))
     )
     agg = valid.groupBy("trip_uid").agg(
-        F.min_by(F.struct(*feed_source.VALID_COLUMNS), F.struct("received_at", "feed_offset")).alias("_first"),
-        F.count("*").alias("copies"),
+        F.min(F.struct("received_at", "feed_offset")).alias("_first"), F.count("*").alias("copies")
     )
     path = f"{out}/dedup_updates"
     writer = agg.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_batch(b, path, i))
-    _run(writer, "dedup", checkpoint)
+    _run(agg, writer, "dedup", checkpoint)
     final = latest_per_key(_read(spark, path), ["trip_uid"])
     return final.select("trip_uid", F.col("_first.feed_offset").alias("first_offset"), "copies")
 
 
-def distinct_trip_counts(
+def _totals(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return trips.groupBy(*keys).agg(
+        F.sum("trips").alias("trips"), F.sum("fare_total").alias("fare_total"), F.max("last_received").alias("last_received")
+    )
+
+
+def trip_totals(
     spark: SparkSession,
     source: str,
     out: str,
     checkpoint: str,
-    keys: dict,
-    count_col: str,
+    keys: dict[str, Column],
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming count of distinct trips per key, redeliveries counted once.
+    """Distinct trips of the feed per key, merged into a table once per micro-batch.
+
+    ``keys`` maps key names to expressions over the parsed trip (pickup zone,
+    day, hour ...).  Columns: the keys; trips; fare_total, without NULL fares;
+    last_received, the latest arrival of a counted message.
 
-    ``keys`` maps output key names to column expressions over the parsed
-    trip (pickup zone, pickup day, hour window, ...).  Late messages update
-    their key's count whenever they arrive.
+    A streaming aggregation keeps each trip's first message by (received_at,
+    feed_offset) and the micro-batches that carried the trip.  A batch's new
+    first messages go to the log ``<out>/<name>_trips``.  New trips are added to
+    the totals of the batch before.  If a trip's first message replaces one
+    counted already, the totals are built again from the log instead, since the
+    old message's share has to go.
+
+    Totals of even and odd batches lie in two folders: a batch reads one and
+    writes the other, so one that runs again after a restart gives the same.
     """
-    valid = feed_source.valid_messages(
-        feed_source.parse_feed(feed_source.read_feed_stream(spark, source, max_files_per_trigger))
+    parsed = feed_source.parse_feed(feed_source.read_feed_stream(spark, source, max_files_per_trigger))
+    # The batch's timestamp is in the offset log, so a replayed batch has the same.
+    message = feed_source.valid_messages(parsed).select(
+        "trip_uid",
+        "received_at",
+        "feed_offset",
+        F.current_timestamp().alias("batch_time"),
+        F.struct(
+            *[c.alias(k) for k, c in keys.items()],
+            F.lit(1).cast("long").alias("trips"),
+            F.col("fare_amount").alias("fare_total"),
+            F.col("received_at").alias("last_received"),
+            F.current_timestamp().alias("first_time"),
+        ).alias("trip"),
     )
-    counts = (
-        valid.dropDuplicates(["trip_uid"])
-        .groupBy(*[c.alias(k) for k, c in keys.items()])
-        .agg(F.count("*").alias(count_col))
+    per_trip = message.groupBy("trip_uid").agg(
+        F.min_by("trip", F.struct("received_at", "feed_offset")).alias("trip"),
+        F.min("batch_time").alias("seen"),
+        F.max("batch_time").alias("now"),
     )
-    path = f"{out}/{name}_updates"
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda b, i: _write_batch(b, path, i))
-    _run(writer, name, checkpoint)
-    return latest_per_key(_read(spark, path), list(keys))
+    firsts = per_trip.where("trip.first_time = now").select("trip_uid", "trip.*", (F.col("seen") < F.col("now")).alias("moved"))
+    log, table = f"{out}/{name}_trips", f"{out}/{name}_totals"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        _write_batch(batch.drop("first_time"), log, batch_id)
+        new = s.read.schema(batch.drop("first_time").schema).parquet(f"{log}/batch_id={batch_id}")
+        if new.where("moved").isEmpty():
+            totals = _totals(new, list(keys))
+            if batch_id:
+                before = s.read.schema(totals.schema).parquet(f"{table}/{(batch_id - 1) % 2}")
+                totals = _totals(before.unionByName(totals), list(keys))
+        else:
+            logged = s.read.parquet(log).where(F.col("batch_id") <= batch_id)
+            totals = _totals(latest_per_key(logged, ["trip_uid"]), list(keys))
+        totals.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table}/{batch_id % 2}")
+
+    _run(firsts, firsts.writeStream.outputMode("update").foreachBatch(merge), name, checkpoint)
+    types = firsts.select(*keys, "trips", "fare_total", "last_received").schema.add("batch_id", "integer")
+    try:
+        both = spark.read.schema(types).option("recursiveFileLookup", True).parquet(table)
+    except AnalysisException:  # no batch yet
+        both = spark.createDataFrame([], types)
+    newest = both.where(F.col("batch_id") == both.agg(F.max("batch_id")).scalar()).drop("batch_id")
+    return newest.withColumn("fare_total", F.coalesce("fare_total", F.lit(0.0)))
 
 
 def late_messages(
@@ -150,69 +197,6 @@ def late_messages(
         "feed_offset", "trip_uid", "pu_zone", "dropoff_ts", "received_at", lateness.alias("lateness_s")
     ).where(F.col("lateness_s") > threshold_s)
     path = f"{out}/late"
-    _run(late.writeStream.format("parquet").option("path", path), "late", checkpoint)
+    _run(late, late.writeStream.format("parquet").option("path", path), "late", checkpoint)
     return _read(spark, path, "feed_offset long, trip_uid string, pu_zone string, dropoff_ts timestamp_ntz, "
                  "received_at timestamp_ntz, lateness_s double")
-
-
-TOTALS_SCHEMA = "zone_id string, trips long, fare_total double, last_received timestamp_ntz"
-def merge_zone_totals(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Per-zone totals from the feed, merged into a table once per micro-batch.
-
-    A streaming aggregation on trip_uid keeps, in the state store, each
-    trip's earliest message by (received_at, feed_offset) and the first and
-    last micro-batch that carried it (``current_timestamp`` is the batch's
-    timestamp, recorded in the offset log, so a replay sees the same value).
-    A trip is new in a batch when both are that batch; only those rows are
-    merged into version ``batch_id`` of ``<out>/totals``, built from the
-    previous version.  Each batch touches only its own trips' state (on a
-    cluster the RocksDB provider keeps it on local disk, checkpointed to
-    shared storage).  A batch re-run after a restart starts from the same
-    state version and rebuilds the same totals version, so a replay changes
-    nothing.
-
-    Files are taken in arrival order, as a feed delivers them, so a trip's
-    first message is in the first batch that carries the trip; within that
-    batch the earliest by (received_at, feed_offset) is kept.
-    """
-    totals_path = f"{out}/totals"
-    parsed = feed_source.parse_feed(feed_source.read_feed_stream(spark, source, max_files_per_trigger))
-    valid = feed_source.valid_messages(parsed).withColumn("_batch", F.current_timestamp())
-    per_trip = valid.groupBy("trip_uid").agg(
-        F.min_by(F.struct("pu_zone", "fare_amount", "received_at"), F.struct("received_at", "feed_offset")).alias(
-            "first"
-        ),
-        F.min("_batch").alias("first_batch"),
-        F.max("_batch").alias("last_batch"),
-    )
-    new_trips = per_trip.where(F.col("first_batch") == F.col("last_batch")).select("trip_uid", "first.*")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        delta = batch.groupBy(F.col("pu_zone").alias("zone_id")).agg(
-            F.count("*").alias("trips"),
-            F.sum("fare_amount").alias("fare_total"),
-            F.max("received_at").alias("last_received"),
-        )
-        old = _read(s, totals_path, TOTALS_SCHEMA + ", version int")
-        prev = old.where(F.col("version") < batch_id)
-        last_v = prev.agg(F.max("version")).scalar()
-        base = prev.where(F.col("version") == last_v).drop("version")
-        merged = (
-            base.unionByName(delta.select(*[c.split()[0] for c in TOTALS_SCHEMA.split(", ")]))
-            .groupBy("zone_id")
-            .agg(
-                F.sum("trips").cast("long").alias("trips"),
-                F.sum("fare_total").alias("fare_total"),
-                F.max("last_received").alias("last_received"),
-            )
-        )
-        merged.write.mode("overwrite").parquet(f"{totals_path}/version={batch_id}")
-
-    _run(new_trips.writeStream.outputMode("update").foreachBatch(merge), "totals", checkpoint)
-    totals = _read(spark, totals_path, TOTALS_SCHEMA + ", version int")
-    latest = totals.agg(F.max("version")).scalar()
-    t = totals.where(F.col("version") == latest).drop("version")
-    return t.select("zone_id", "trips", F.coalesce("fare_total", F.lit(0.0)).alias("fare_total"), "last_received")
