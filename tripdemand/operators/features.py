@@ -31,6 +31,12 @@ TRAILING_FEATURES = ["month", "rolling_avg", "trip_count_lag1", "trip_count_lag7
 FEATURE_COLUMNS = ["trip_count_lag1", "trip_count_lag7", "rolling_avg"]
 
 
+def in_period(side: str, start: str = PERIOD_START, end: str = PERIOD_END) -> Column:
+    """Whether the timestamp on ``side`` lies in [start, end], both inclusive."""
+    ts, _ = side_columns(side)
+    return (F.col(ts) >= ntz(start)) & (F.col(ts) <= ntz(end))
+
+
 def filter_period(
     trips: DataFrame, side: str, start: str = PERIOD_START, end: str = PERIOD_END
 ) -> DataFrame:
@@ -39,8 +45,7 @@ def filter_period(
     The bounds are timestamp_ntz literals on the raw column, so the filter
     reaches the Parquet scan as a pushed predicate.
     """
-    ts, _ = side_columns(side)
-    return trips.where((F.col(ts) >= ntz(start)) & (F.col(ts) <= ntz(end)))
+    return trips.where(in_period(side, start, end))
 
 
 def date_range(trips: DataFrame, side: str, start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:

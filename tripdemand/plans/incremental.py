@@ -26,12 +26,13 @@ def _dynamic_overwrite(df: DataFrame, path: str) -> None:
     )
 
 
-def loaded_files(spark: SparkSession, table: str) -> set[str]:
-    """Names of the files recorded in the table's ledger."""
+def loaded_files(spark: SparkSession, table: str) -> DataFrame:
+    """(source_file, loaded_at) of each file in the table's ledger."""
+    schema = "source_file string, loaded_at timestamp"
     try:
-        return {r[0] for r in spark.read.parquet(f"{table}/_ledger").select("source_file").collect()}
+        return spark.read.schema(schema).parquet(f"{table}/_ledger")
     except AnalysisException:
-        return set()
+        return spark.createDataFrame([], schema)
 
 
 def append_new_files(deliveries: DataFrame, table: str) -> list[str]:
@@ -42,17 +43,13 @@ def append_new_files(deliveries: DataFrame, table: str) -> list[str]:
     ``<table>/data``; the ledger ``<table>/_ledger`` is appended afterwards.
     """
     spark = deliveries.sparkSession
-    done = loaded_files(spark, table)
-    names = [r[0] for r in deliveries.select("source_file").distinct().collect()]
-    new = sorted(n for n in names if n not in done)
-    if not new:
-        return []
-    _dynamic_overwrite(deliveries.where(F.col("source_file").isin(new)), f"{table}/data")
-    ledger = spark.createDataFrame([(n,) for n in new], "source_file string").withColumn(
-        "loaded_at", F.current_timestamp()
-    )
-    ledger.write.mode("append").parquet(f"{table}/_ledger")
-    return new
+    new = deliveries.join(loaded_files(spark, table), "source_file", "left_anti")
+    names = sorted(r[0] for r in new.select("source_file").distinct().collect())
+    if names:
+        _dynamic_overwrite(new, f"{table}/data")
+        ledger = spark.createDataFrame([(n,) for n in names], "source_file string")
+        ledger.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(f"{table}/_ledger")
+    return names
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
@@ -65,20 +62,30 @@ def merge_daily_counts(trips: DataFrame, table: str, files: list[str] | None = N
 
     Counts are kept per (source_file, zone_id, day), so re-merging a
     corrected file overwrites its own partition and never doubles counts.
+    Trips outside the modelling period count as 0 in a row without zone and
+    day, and so does each of ``files`` (default: those that ``trips`` has), so a
+    file whose corrected version has nothing to count loses its old counts.
     """
-    t = feat.filter_period(trips, "pickup")
+    inside = F.coalesce(feat.in_period("pickup"), F.lit(False))
+    counted = trips.select(
+        "source_file",
+        F.when(inside, F.col("pu_zone")).alias("zone_id"),
+        F.when(inside, F.to_date("pickup_ts")).alias("day"),
+        inside.cast("long").alias("trip"),
+    )
     if files is not None:
-        t = t.where(F.col("source_file").isin(files))
-    per_file = t.groupBy(
-        "source_file", F.col("pu_zone").alias("zone_id"), F.to_date("pickup_ts").alias("day")
-    ).agg(F.count("*").alias("trip_count"))
-    _dynamic_overwrite(per_file, table)
+        named = trips.sparkSession.createDataFrame([(f, None, None, 0) for f in files], counted.schema)
+        counted = counted.where(F.col("source_file").isin(files)).union(named)
+    per_file = counted.groupBy("source_file", "zone_id", "day").agg(F.sum("trip").alias("trip_count"))
+    # A file's counts are few, and one task writes them as one file.
+    _dynamic_overwrite(per_file.repartition("source_file"), table)
 
 
 def current_daily_counts(spark: SparkSession, table: str) -> DataFrame:
     """(zone_id, day, trip_count) summed over the files merged into ``table``."""
     return (
         spark.read.parquet(table)
+        .where("trip_count > 0")
         .groupBy("zone_id", "day")
         .agg(F.sum("trip_count").cast("long").alias("trip_count"))
     )
