@@ -8,74 +8,30 @@ rows in one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdemand.workers import ship_by_value
-
-SUMMARY_SCHEMA = "pu_zone string, do_zone string, n long, is_total boolean"
-# Stands for a NULL zone inside the pandas keys; it cannot occur in zone text.
-_NULL = "\x1e"
-_SEP = "\x1f"
-
-
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition's (pu_zone, do_zone) pairs with k counters.
-
-    Each Arrow batch is counted exactly, merged into the running summary and
-    reduced back to k counters by subtracting the (k+1)-th largest count.
-    Estimates undercount by at most rows / (k + 1).  The partition's row
-    count is emitted as one extra row flagged ``is_total``.
-    """
-    summary = pd.Series(dtype="int64")
-    rows = 0
-    for b in batches:
-        rows += len(b)
-        if b.empty:
-            continue
-        key = b["pu_zone"].fillna(_NULL).astype(str) + _SEP + b["do_zone"].fillna(_NULL).astype(str)
-        summary = summary.add(key.value_counts(), fill_value=0).astype("int64")
-        if len(summary) > k:
-            cut = summary.nlargest(k + 1).iloc[-1]
-            summary = summary[summary > cut] - cut
-    parts = summary.index.to_series().str.split(_SEP, n=1, expand=True) if len(summary) else None
-
-    def zones(col: int) -> list:
-        return [None if z == _NULL else z for z in parts[col]] if parts is not None else []
-
-    out = pd.DataFrame(
-        {"pu_zone": zones(0), "do_zone": zones(1), "n": summary.to_numpy(dtype="int64"), "is_total": False}
-    )
-    yield pd.concat([out, pd.DataFrame({"pu_zone": [None], "do_zone": [None], "n": [rows], "is_total": [True]})])
-
 
 def heavy_flows(trips: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """Origin-destination pairs with at least a ``phi`` share of trips, in one pass.
 
     Every pair with true count >= phi*N appears, none below (phi - eps)*N,
-    and est_count is within eps*N of the true count.  Each partition keeps a
-    Misra-Gries summary of ceil(1/eps) counters; merging the summaries by
-    summing keeps the total undercount under eps*N.  A NULL zone is a value
-    of its own.
+    and est_count is within eps*N of the true count.  ``approx_top_k`` keeps ten
+    times the 1/eps counters that this needs at least, so counts are exact while
+    there are fewer pairs than that.  A NULL zone is a value of its own.
     """
     if not 0 < eps < phi <= 1:
         raise ValueError("need 0 < eps < phi <= 1")
-    k = math.ceil(1.0 / eps)
-    pairs = trips.select(F.col("pu_zone").cast("string"), F.col("do_zone").cast("string"))
-    summaries = pairs.mapInPandas(lambda it: _misra_gries(it, k), SUMMARY_SCHEMA)
-    # The merged summaries (and the row count) are read twice below, so they
-    # are written once instead of re-scanning the trips.
-    merged = (
-        summaries.groupBy("is_total", "pu_zone", "do_zone")
-        .agg(F.sum("n").cast("long").alias("est_count"))
-        .checkpoint()
+    pair = F.struct(*[F.col(z).cast("string").alias(z) for z in ("pu_zone", "do_zone")])
+    most = math.ceil(1 / (phi - eps))
+    counters = min(math.ceil(10 / eps), 1_000_000)
+    top = F.call_function("approx_top_k", F.to_json(pair), F.lit(most), F.lit(counters))
+    found = trips.agg(top.alias("top"), F.count("*").alias("n")).select("n", F.inline("top"))
+    zones = F.from_json("item", "pu_zone string, do_zone string")
+    return found.where(F.col("count") >= phi * F.col("n")).select(
+        zones["pu_zone"].alias("pu_zone"), zones["do_zone"].alias("do_zone"), F.col("count").alias("est_count")
     )
-    total = merged.where("is_total").agg(F.sum("est_count")).scalar()
-    heavy = merged.where(~F.col("is_total")).drop("is_total")
-    return heavy.where(F.col("est_count") >= F.lit(phi - eps) * total)
 
 
 def duration_seconds(trips: DataFrame) -> DataFrame:
@@ -104,6 +60,3 @@ def distinct_trips_per_day(feed_trips: DataFrame, rsd: float = 0.01) -> DataFram
     return feed_trips.groupBy(F.to_date("pickup_ts").alias("day")).agg(
         F.approx_count_distinct("trip_uid", rsd).cast("long").alias("est_trips")
     )
-
-
-ship_by_value(__name__)
