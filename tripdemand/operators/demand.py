@@ -56,6 +56,23 @@ def weekly_matrix(profile: DataFrame) -> DataFrame:
     )
 
 
+def zone_balance(trips: DataFrame) -> DataFrame:
+    """Drop-offs against pickups per zone, weekday (Monday = 0) and hour.
+
+    Each end of a trip counts once, in its own zone and at its own time.
+    Columns: zone_id, day, hour, pickups, dropoffs, net (dropoffs - pickups).
+    Each side is counted by itself, so only zones x 168 rows are combined.
+    """
+    keys, sides = ["zone_id", "day", "hour"], []
+    for side in ("pickup", "dropoff"):
+        ts, zone = side_columns(side)
+        at = trips.select(F.col(zone).alias("zone_id"), weekday(ts).alias("day"), F.hour(ts).alias("hour"))
+        n = at.groupBy(*keys).agg(F.count("*").alias("n"))
+        sides.append(n.select(*keys, *[(F.col("n") * int(s == side)).alias(f"{s}s") for s in ("pickup", "dropoff")]))
+    both = sides[0].union(sides[1]).groupBy(*keys).agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+    return both.withColumn("net", F.col("dropoffs") - F.col("pickups"))
+
+
 def observed_days(trips: DataFrame) -> DataFrame:
     """One row: the exact number of distinct pickup dates (``days``)."""
     return trips.where(F.col("pickup_ts").isNotNull()).agg(

@@ -88,6 +88,11 @@ def weekly_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.weekly_matrix(inputs(spark, data_dir))
 
 
+def zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-offs against pickups per zone, weekday and hour."""
+    return demand.zone_balance(inputs(spark, data_dir).trips())
+
+
 def observed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct pickup dates."""
     return demand.observed_days(inputs(spark, data_dir).trips())
