@@ -24,7 +24,9 @@ ship_by_value(__name__)
 # Perfect difference covers: every remainder of the period is a difference of two places.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
-OCCURRENCE = "key long, _row long, place int, known boolean"
+# The order matters for the shuffle: small row keys end in zero bytes and anchors
+# begin with them, and side by side these compress away.
+OCCURRENCE = "_row long, key long, place int, known boolean"
 
 
 def period_for(window: int) -> int:
@@ -54,12 +56,12 @@ def _occurrences(keys: np.ndarray, rows: np.ndarray, places: np.ndarray) -> pa.R
     own = mix64(rows.view(np.uint64) * np.uint64(31) + places.astype(np.uint64))
     return pa.record_batch(
         [
-            pa.array(np.concatenate([np.where(known, own, keys), keys[stand_in]]).view(np.int64)),
             pa.array(np.concatenate([rows, rows[stand_in]])),
+            pa.array(np.concatenate([np.where(known, own, keys), keys[stand_in]]).view(np.int64)),
             pa.array(np.concatenate([places, np.full(len(stand_in), -1)]).astype(np.int32)),
             pa.array(np.concatenate([known, np.zeros(len(stand_in), bool)])),
         ],
-        ["key", "_row", "place", "known"],
+        ["_row", "key", "place", "known"],
     )
 
 
@@ -79,7 +81,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         text, place = _places(words, start)
         held = covered[place % period] & (words.counts()[text] >= window)
         # Anchors only point at windows to compare, so 48 bits do and take less to shuffle.
-        keys = hasher.runs(hasher.words(words), start[held], window - period + 1) >> np.uint64(16)
+        keys = hasher.runs(hasher.words(words), start[held], window - period + 1) & ~np.uint64(0xFFFF)
         yield _occurrences(keys, batch.column("_row").to_numpy()[text[held]], place[held])
 
 
