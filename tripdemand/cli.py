@@ -1,10 +1,13 @@
-"""Command line: the three batch jobs, each writing its tables to a folder.
+"""Command line: the batch jobs, each writing its tables to a folder.
 
     python -m tripdemand load     --data DIR --out OUT
+    python -m tripdemand curate   --data DIR --out OUT
     python -m tripdemand describe --data DIR --out OUT [--min-trips N] [--top-n N]
     python -m tripdemand forecast --data DIR --out OUT [--side pickup|dropoff]
 
-``DIR`` holds the input tables (see ``tripdemand.plans.jobs``).  Run it with
+``DIR`` holds the input tables (see ``tripdemand.plans.jobs``).  ``load`` and
+``curate`` also take trip files or folders (``--trips``) and a zone map as a
+GeoJSON file (``--zones``) in their place.  Run it with
 ``spark-submit`` on a cluster; the session comes from the submit settings, and
 ``spark.checkpoint.dir`` must name shared storage there.
 """
@@ -14,28 +17,45 @@ from __future__ import annotations
 import argparse
 import json
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from tripdemand.operators import demand, flows
+from tripdemand.operators import demand, flows, quality
 from tripdemand.plans import describe, jobs
-from tripdemand.plans.load import save_table
+from tripdemand.plans.load import TripInputs, save_table
 from tripdemand.sources import sinks
 
 
-def run_load(spark: SparkSession, data_dir: str, out: str) -> dict[str, str]:
+def _inputs(spark: SparkSession, data_dir: str, trips: Sequence[str] | None, zones: str | None) -> TripInputs:
+    i = jobs.inputs(spark, data_dir)
+    return replace(i, trip_paths=trips or i.trip_paths, zone_path=zones or i.zone_path)
+
+
+def run_load(
+    spark: SparkSession, data_dir: str, out: str, trips: Sequence[str] | None = None, zones: str | None = None
+) -> dict[str, str]:
     """Write the merged trip table (by source file) and the zone polygons.
 
     The polygons are kept in their own table rather than copied onto every
     trip; ``load_trips`` joins them back by zone id when a reader wants them.
     """
-    i = jobs.inputs(spark, data_dir)
+    i = _inputs(spark, data_dir, trips, zones)
     paths = {"trips": f"{out}/trips", "zones": f"{out}/zone_polygons"}
     save_table(i.trips(), paths["trips"], partition_by=["source_file"])
     save_table(i.polygons(), paths["zones"])
     return paths
 
 
+def run_curate(
+    spark: SparkSession, data_dir: str, out: str, trips: Sequence[str] | None = None, zones: str | None = None
+) -> dict[str, int]:
+    """Write trips without exact copies, good and bad ones apart; returns how many of each."""
+    i = _inputs(spark, data_dir, trips, zones)
+    curated = quality.curate(i.raw_trips(), i.mapped_ids(), f"{out}/curated")
+    return quality.curation_report(curated).first().asDict()
+
+
 def run_describe(
     spark: SparkSession, data_dir: str, out: str, min_trips: int = jobs.FLOW_MIN_TRIPS, top_n: int | None = jobs.FLOW_TOP_N
 ) -> dict[str, str]:
@@ -64,10 +84,13 @@ def run_forecast(spark: SparkSession, data_dir: str, out: str, side: str = "pick
 def main(argv: Sequence[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="tripdemand", description="Trip-demand batch jobs on Spark.")
     sub = ap.add_subparsers(dest="job", required=True)
-    for name in ("load", "describe", "forecast"):
+    for name in ("load", "curate", "describe", "forecast"):
         p = sub.add_parser(name)
         p.add_argument("--data", required=True, help="folder with the input tables")
         p.add_argument("--out", required=True, help="folder for the results")
+        if name in ("load", "curate"):
+            p.add_argument("--trips", nargs="+", help="trip files or folders, instead of the folder's tables")
+            p.add_argument("--zones", help="zone map as a GeoJSON file, instead of the folder's table")
         if name == "describe":
             p.add_argument("--min-trips", type=int, default=jobs.FLOW_MIN_TRIPS)
             p.add_argument("--top-n", type=int, default=jobs.FLOW_TOP_N, help="0 keeps every flow")
@@ -77,7 +100,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tripdemand-{args.job}").getOrCreate()
     out = args.out.rstrip("/")
     if args.job == "load":
-        written = run_load(spark, args.data, out)
+        written = run_load(spark, args.data, out, args.trips, args.zones)
+    elif args.job == "curate":
+        written = run_curate(spark, args.data, out, args.trips, args.zones)
     elif args.job == "describe":
         written = run_describe(spark, args.data, out, args.min_trips, args.top_n or None)
     else:

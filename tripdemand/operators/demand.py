@@ -56,6 +56,22 @@ def weekly_matrix(profile: DataFrame) -> DataFrame:
     )
 
 
+def against_usual(hours: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Trips per zone and hour next to what is usual there at that time of the week.
+
+    ``hours`` holds zone_id, window_start and trips; ``hourly`` the past
+    pickups (zone_id, date, hour, rides).  ``usual`` is the mean over past
+    dates of the same weekday that had a pickup in that hour, NULL without
+    one; ``ratio`` is trips / usual.
+    """
+    usual = hourly.groupBy("zone_id", weekday("date").alias("_day"), F.col("hour").alias("_hour")).agg(
+        F.avg("rides").alias("usual")
+    )
+    keyed = hours.withColumns({"_day": weekday("window_start"), "_hour": F.hour("window_start")})
+    both = keyed.join(usual, ["zone_id", "_day", "_hour"], "left")
+    return both.select("zone_id", "window_start", "trips", "usual", (F.col("trips") / F.col("usual")).alias("ratio"))
+
+
 def zone_balance(trips: DataFrame) -> DataFrame:
     """Drop-offs against pickups per zone, weekday (Monday = 0) and hour.
 

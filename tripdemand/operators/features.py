@@ -75,6 +75,7 @@ def demand_features(
     daily: DataFrame,
     include_current: bool = True,
     fill_before: str | _dt.date | None = None,
+    fill_new: Column | None = None,
     lags: tuple[int, ...] = (1, 7),
     window: int = 7,
 ) -> DataFrame:
@@ -85,7 +86,8 @@ def demand_features(
     mean of the ``window`` rows ending at this row (``include_current=True``)
     or ending just before it (``False``), once that many rows exist.  Missing
     values are filled with the zone's mean count: over all its rows, or, with
-    ``fill_before``, over its rows before that day (all rows when it has none).
+    ``fill_before``, over its rows before that day.  A zone without such rows
+    takes ``fill_new``, or the mean over all its rows when that is not given.
     """
     w = Window.partitionBy("zone_id").orderBy("day")
     zone = Window.partitionBy("zone_id")
@@ -94,7 +96,8 @@ def demand_features(
         m = F.avg("trip_count").over(zone)
     else:
         early = F.when(F.col("day") < date_lit(fill_before), F.col("trip_count"))
-        m = F.coalesce(F.avg(early).over(zone), F.avg("trip_count").over(zone))
+        late = F.avg("trip_count").over(zone) if fill_new is None else fill_new
+        m = F.coalesce(F.avg(early).over(zone), late)
     cols: dict[str, Column] = dict(calendar_columns("day"))
     cols["_m"] = m.cast("double")
     for k in lags:

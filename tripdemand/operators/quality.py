@@ -8,12 +8,13 @@ distinct row and weighted by its number of copies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripdemand.functions.calendar import ntz
 from tripdemand.operators.features import PERIOD_END, PERIOD_START
-from tripdemand.sources.trips import TRIP_COLUMNS
+from tripdemand.sources.trips import TRIP_COLUMNS, fill_trips
 
 QUARANTINE_RULES = ("outside_period", "dropoff_before_pickup", "unmapped_zone", "negative_total")
 
@@ -109,12 +110,39 @@ def write_quarantine_split(tagged: DataFrame, path: str) -> tuple[str, str]:
     return f"{path}/status=clean", f"{path}/status=quarantined"
 
 
+def read_quarantine_split(spark: SparkSession, path: str, trips: DataFrame) -> DataFrame:
+    """Both tables under ``path`` with their ``status``; ``trips`` gives the columns, as either may be empty."""
+    columns = T.StructType(trips.schema.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
+    return spark.read.schema(columns.add("status", "string")).parquet(path)
+
+
 def dedupe(raw: DataFrame) -> DataFrame:
     """One row per distinct trip record with ``copies``, the rows it stands for."""
     cols = [c for c in TRIP_COLUMNS if c in raw.columns]
     return raw.groupBy(*cols).agg(F.count("*").alias("copies"))
 
 
+def curate(raw: DataFrame, mapped_ids: DataFrame, path: str) -> DataFrame:
+    """Write trips without exact copies, good and bad ones apart, and read both back with their ``status``.
+
+    Copies are found before missing values are filled.  ``copies`` counts the
+    input rows each trip stands for.  A rerun replaces both tables.
+    """
+    trips = fill_trips(dedupe(raw))
+    write_quarantine_split(quarantine_reasons(trips, mapped_ids), path)
+    return read_quarantine_split(raw.sparkSession, path, trips)
+
+
+def curation_report(curated: DataFrame) -> DataFrame:
+    """One row for the result of ``curate``: input rows, removed copies, quarantined and curated trips."""
+    return curated.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("input_rows"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("removed_copies"),
+        F.count_if(F.col("status") == "quarantined").alias("quarantined"),
+        F.count_if(F.col("status") == "clean").alias("curated"),
+    )
+
+
 def late_and_stray(raw: DataFrame) -> DataFrame:
     """Rows per (source_file, pickup_month) where the pickup month is not the file's month."""
     t = raw.select("source_file", pickup_month().alias("pickup_month"), file_month().alias("_fm"))

@@ -11,6 +11,10 @@
 5. forecast each allow-listed zone day by day through the horizon, feeding
    predictions back, and report each zone's mean;
 6. write the forecast CSV and a map layer on a fixed 0-5000 scale.
+
+A model can also be trained and scored on features that never contain the
+label or later counts (``leak_free``), or as of an earlier day
+(``known_before``), which lets the forecast be held against what happened.
 """
 
 from __future__ import annotations
@@ -18,9 +22,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripdemand.functions.calendar import date_lit
 from tripdemand.functions.numeric import normalize
 from tripdemand.operators import features as feat
 from tripdemand.operators import forecast as fc
@@ -44,6 +49,8 @@ class DemandForecast:
     model_dir: str | None = None
     horizon_start: str = fc.HORIZON_START
     horizon_end: str = fc.HORIZON_END
+    leak_free: bool = False
+    known_before: str | None = None
     _memo: dict = field(default_factory=dict, repr=False)
 
     def _once(self, key, make):
@@ -56,10 +63,16 @@ class DemandForecast:
         return feat.filter_period(self.inputs.trips(), self.side)
 
     def daily(self) -> DataFrame:
-        return feat.daily_demand(self.period_trips(), self.side)
+        """Trips per zone and day, up to the day before ``known_before``."""
+        counts = feat.daily_demand(self.period_trips(), self.side)
+        return counts if self.known_before is None else counts.where(F.col("day") < date_lit(self.known_before))
 
     def features(self) -> DataFrame:
-        return feat.demand_features(self.daily())
+        daily = self.daily()
+        if not self.leak_free:
+            return feat.demand_features(daily)
+        trained = daily.where(F.col("day") < date_lit(feat.TRAIN_END)).agg(F.avg("trip_count")).scalar()
+        return feat.demand_features(daily, include_current=False, fill_before=feat.TRAIN_END, fill_new=trained)
 
     def tagged(self) -> DataFrame:
         return feat.with_split(self.features())
@@ -136,6 +149,16 @@ class DemandForecast:
     def metrics(self) -> DataFrame:
         return mdl.regression_metrics(self.test_predictions())
 
+    def evaluation(self) -> DataFrame:
+        """Test error of the model next to that of each zone's training mean; no row if a split is empty."""
+        sizes = {r["split"]: r["rows"] for r in feat.split_sizes(self.tagged()).collect()}
+        if not all(sizes.values()):
+            none = "side string, n_test bigint, mae double, rmse double, r2 double"
+            return self.inputs.spark.createDataFrame([], f"{none}, baseline_mae double, baseline_rmse double")
+        naive = mdl.zone_mean_baseline(self.tagged())
+        naive = naive.select(F.col("mae").alias("baseline_mae"), F.col("rmse").alias("baseline_rmse"))
+        return self.metrics().select(F.lit(self.side).alias("side"), "*").join(naive)
+
     # 5. forecast
     def targets(self) -> DataFrame:
         allowed = self.inputs.allowed()
@@ -155,6 +178,56 @@ class DemandForecast:
         """Mean daily prediction per target zone: <PU|DO>LocationID, pred_trip_count."""
         return fc.forecast_summary(self.daily_forecast(), ZONE_COLUMN[self.side])
 
+    def backtest(self) -> DataFrame:
+        """Each horizon day's forecast next to the count of that day and a seasonal forecast.
+
+        Needs ``known_before`` at the start of the horizon.  Columns: zone_id,
+        day, horizon (days ahead, from 1), actual (0 on a day without trips),
+        prediction and naive (the value seven steps back).  No rows when the
+        training or validation split is empty.
+        """
+        sizes = {r["split"]: r["rows"] for r in feat.split_sizes(self.tagged()).collect()}
+        if not (sizes["train"] and sizes["val"]):
+            columns = "zone_id string, day date, horizon int, actual bigint, prediction double, naive double"
+            return self.inputs.spark.createDataFrame([], columns)
+        seed = fc.forecast_seed(self.daily(), self.targets())
+        naive = fc.recursive_fixed(seed, "lag7", self.horizon_start, self.horizon_end)
+        happened = feat.daily_demand(self.period_trips(), self.side).withColumnRenamed("trip_count", "actual")
+        both = self.daily_forecast().join(naive.withColumnRenamed("prediction", "naive"), ["zone_id", "day"])
+        return both.join(happened, ["zone_id", "day"], "left").select(
+            "zone_id",
+            "day",
+            (F.date_diff("day", date_lit(self.horizon_start)) + 1).alias("horizon"),
+            F.coalesce("actual", F.lit(0)).cast("long").alias("actual"),
+            "prediction",
+            "naive",
+        )
+
+    def hotspots(self) -> DataFrame:
+        """Target zones by forecast demand next to their mean so far, each with its rank on both."""
+        key = ZONE_COLUMN[self.side]
+        seen = feat.zone_mean(self.daily()).select("zone_id", F.col("mean_trip_count").alias("mean_2024"))
+        named = self.inputs.zones().where(F.col("zone_id").isNotNull()).groupBy("zone_id").agg(
+            F.max_by(F.struct("zone_name", "borough"), "feature_no").alias("z")
+        )
+        both = self.forecast().select(F.col(key).alias("zone_id"), F.col("pred_trip_count").alias("forecast_2025"))
+        both = both.join(seen, "zone_id").join(named, "zone_id", "left")
+
+        def rank(by: str) -> Column:  # over one row per target zone
+            return F.row_number().over(Window.orderBy(F.desc(by), "zone_id"))
+
+        return both.select(
+            F.lit(self.side).alias("side"),
+            "zone_id",
+            "z.zone_name",
+            "z.borough",
+            "mean_2024",
+            "forecast_2025",
+            (F.col("forecast_2025") - F.col("mean_2024")).alias("change"),
+            rank("mean_2024").alias("rank_2024"),
+            rank("forecast_2025").alias("rank_2025"),
+        )
+
     # 6. outputs
     def map_layer(self, forecast: DataFrame | None = None) -> DataFrame:
         """Allow-listed zone features joined to the forecast, intensity on 0-5000."""

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +21,11 @@ from tripdemand.operators import demand, features, flows, forecast, model, quali
 from tripdemand.plans import describe, incremental
 from tripdemand.plans.forecast import DemandForecast
 from tripdemand.plans.load import TripInputs, attach_polygons
-from tripdemand.session import checkpoint_dir, scratch_path
+from tripdemand.session import checkpoint_dir, materialize, scratch_path
 from tripdemand.sources import feed as feed_source
+from tripdemand.sources import sinks
 from tripdemand.sources import zones as zone_source
+from tripdemand.sources.trips import TRIP_COLUMNS
 from tripdemand.streaming import feed_jobs
 
 TRIP_TABLES = ("yellow_trips.parquet", "yellow_trips_legacy.parquet")
@@ -315,35 +316,32 @@ def recursive_forecast_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 _MODELS: dict[tuple[str, str], DemandForecast] = {}
 
 
-def _data_fingerprint(data_dir: str) -> list:
-    out = []
-    for t in TRIP_TABLES:
-        p = f"{data_dir.rstrip('/')}/{t}"
-        try:
-            st = os.stat(p)
-            out.append([os.path.realpath(p), st.st_size, int(st.st_mtime)])
-        except OSError:
-            out.append([p])
-    return out
+def _data_fingerprint(spark: SparkSession, data_dir: str) -> list:
+    """Number, size and a digest of the trip files, from their listing on any storage."""
+    paths = [f"{data_dir.rstrip('/')}/{t}" for t in TRIP_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    listed = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return [str(v) for v in files.agg(F.count("*"), F.sum("length"), F.sum(listed)).first()]
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, side: str, params: model.BoostParams | None = None
+    spark: SparkSession, data_dir: str, side: str, params: model.BoostParams | None = None, **variant
 ) -> DemandForecast:
     """The forecaster of one side, sharing its trained model with later jobs.
 
     The model is stored under the checkpoint folder by a key of the inputs,
     the side and the settings, so scoring, evaluation and forecasting jobs of
-    the same inputs load it instead of training again.
+    the same inputs load it instead of training again.  ``variant`` sets other
+    fields of ``DemandForecast``.
     """
     p = params or model.BoostParams()
-    key = json.dumps([_data_fingerprint(data_dir), side, p.fingerprint()], sort_keys=True)
+    key = json.dumps([_data_fingerprint(spark, data_dir), side, p.fingerprint(), variant], sort_keys=True)
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     # A forecaster belongs to the application that made it; another loads the stored model.
     name = (spark.sparkContext.applicationId, digest)
     if name not in _MODELS:
         model_dir = f"{checkpoint_dir(spark)}/models/{side}-{digest}"
-        _MODELS[name] = DemandForecast(inputs(spark, data_dir), side, p, model_dir)
+        _MODELS[name] = DemandForecast(inputs(spark, data_dir), side, p, model_dir, **variant)
     return _MODELS[name]
 
 
@@ -407,6 +405,37 @@ def forecast_map_layer_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_forecast(spark, data_dir, "dropoff").map_layer()
 
 
+def evaluate_without_leakage(
+    spark: SparkSession, data_dir: str, params: model.BoostParams | None = None
+) -> DataFrame:
+    """Test error of both sides' models on features without the label, next to the zone mean's."""
+    sides = [demand_forecast(spark, data_dir, s, params, leak_free=True).evaluation() for s in ("pickup", "dropoff")]
+    return sides[0].union(sides[1])
+
+
+def backtest_forecast(spark: SparkSession, data_dir: str, params: model.BoostParams | None = None) -> DataFrame:
+    """The last 85 days' pickups forecast from the days before, next to what happened."""
+    past = {"known_before": features.VAL_END, "horizon_start": features.VAL_END, "horizon_end": features.TEST_END}
+    return demand_forecast(spark, data_dir, "pickup", params, **past).backtest()
+
+
+def demand_hotspots_2025(spark: SparkSession, data_dir: str, params: model.BoostParams | None = None) -> DataFrame:
+    """Target zones ranked by their 2025 forecast and by their 2024 mean, for both sides."""
+    pickup, dropoff = (demand_forecast(spark, data_dir, side, params).hotspots() for side in ("pickup", "dropoff"))
+    return pickup.union(dropoff)
+
+
+def forecast_csv_pickup(spark: SparkSession, data_dir: str, params: model.BoostParams | None = None) -> DataFrame:
+    """The pickup forecast written as one CSV file and read back, with its header line."""
+    path = scratch_path(spark, "forecast-csv")
+    sinks.write_csv(demand_forecast(spark, data_dir, "pickup", params).forecast(), path)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    header = lines.where(F.col("value").startswith("PULocationID"))
+    first, files = header.agg(F.first("value"), F.count_distinct("file")).first()
+    rows = spark.read.csv(path, header=True, schema="PULocationID string, pred_trip_count double")
+    return rows.withColumns({"header": F.lit(first), "files": F.lit(files).cast("long")})
+
+
 # --- data quality ---------------------------------------------------------------
 
 
@@ -416,22 +445,29 @@ def trip_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips failing at least one load rule, with the reasons."""
-    tagged = describe.quarantine_bad_trips(inputs(spark, data_dir))
-    return quality.quarantined(tagged).select(
+    """Trips failing at least one load rule, with the reasons; good and bad trips are written apart."""
+    out, i = scratch_path(spark, "trips-checked"), inputs(spark, data_dir)
+    quality.write_quarantine_split(describe.quarantine_bad_trips(i), out)
+    return quality.read_quarantine_split(spark, out, i.trips()).where("status = 'quarantined'").select(
         "pickup_ts", "dropoff_ts", "pu_zone", "do_zone", "total_amount", "source_file", "reasons"
     )
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct trip records with their copy counts."""
-    d = quality.dedupe(inputs(spark, data_dir).raw_trips())
+    """Distinct trip records with their copy counts, written as a table."""
+    d = materialize(quality.dedupe(inputs(spark, data_dir).raw_trips()), "trips-distinct")
     return d.select(
         "vendor_id", "pickup_ts", "dropoff_ts", "pu_zone", "do_zone", "passenger_count",
         "trip_distance", "total_amount", "source_file", "copies",
     )
 
 
+def curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips without exact copies that pass every load rule; the others are written apart."""
+    i, out = inputs(spark, data_dir), scratch_path(spark, "trips-curated")
+    return quality.curate(i.raw_trips(), i.mapped_ids(), out).where("status = 'clean'").select(TRIP_COLUMNS)
+
+
 def late_and_stray_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose pickup month is not their file's month."""
     return quality.late_and_stray(inputs(spark, data_dir).raw_trips())
@@ -505,6 +541,15 @@ def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trip_totals(spark, data_dir, "hourly", keys).select(*keys, "trips")
 
 
+def stream_demand_vs_usual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed pickups per zone and hour next to what is usual there at that time of the week."""
+    past = features.filter_period(inputs(spark, data_dir).trips(), "pickup")
+    hourly = past.groupBy(
+        F.col("pu_zone").alias("zone_id"), F.to_date("pickup_ts").alias("date"), F.hour("pickup_ts").alias("hour")
+    ).agg(F.count("*").alias("rides"))
+    return demand.against_usual(stream_hourly_demand(spark, data_dir), hourly)
+
+
 def stream_od_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming distinct trips per origin-destination pair."""
     keys = {"pu_zone": F.col("pu_zone"), "do_zone": F.col("do_zone")}

@@ -45,13 +45,12 @@ class TripInputs:
         return trip_source.read_trips(self.spark, self.trip_paths)
 
     def zones(self) -> DataFrame:
-        """Every zone feature, parsed; checked small enough to broadcast."""
+        """Every zone feature, parsed from a GeoJSON file or a table; checked small enough to broadcast."""
         if self.zone_path is None:
             raise ValueError("no zone map given")
-        return self._once(
-            "zones",
-            lambda: bounded_broadcast(zone_source.read_zone_table(self.spark, self.zone_path), MAX_ZONES),
-        )
+        geojson = self.zone_path.lower().endswith(("json", "json.gz"))
+        read = zone_source.read_geojson if geojson else zone_source.read_zone_table
+        return self._once("zones", lambda: bounded_broadcast(read(self.spark, self.zone_path), MAX_ZONES))
 
     def allowed(self) -> DataFrame | None:
         """The forecast allow-list as distinct text ids, or None for no list."""

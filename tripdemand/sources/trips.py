@@ -115,12 +115,19 @@ def _merged(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
+def _named(df: DataFrame) -> DataFrame:
+    if "source_file" in map(output_name, df.columns):
+        return df
+    return df.withColumn("source_file", F.col("_metadata.file_name"))
+
+
 def read_raw_trips(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read trip files and folders and conform them to ``TRIP_SCHEMA``, repeats kept, no fill.
 
     A folder gives the same rows as its files given one by one, whatever
     columns and types each has.  Paths with the same schema are one scan; the
-    scans are combined with ``unionByName``.
+    scans are combined with ``unionByName``.  Without a source_file column, rows
+    take the name of their file.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -128,7 +135,7 @@ def read_raw_trips(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     for p in paths:
         for schema, part in _paths_by_schema(spark, p):
             groups.setdefault(schema, []).append(part)
-    frames = [conform(_merged(spark, *ps)) for ps in groups.values()]
+    frames = [conform(_named(_merged(spark, *ps))) for ps in groups.values()]
     return union_trips(frames)
 
 
@@ -149,10 +156,14 @@ def fill_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return df.na.fill(0, subset=cols)
 
 
+def fill_trips(raw: DataFrame) -> DataFrame:
+    """Conformed trips with 0 for missing numbers and zone ids."""
+    return fill_missing(raw).withColumns({z: F.coalesce(F.col(z), F.lit("0")) for z in ZONE_COLUMNS})
+
+
 def read_trips(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Loaded trips: conformed, unioned and zero-filled; a NULL zone id becomes '0'."""
-    df = fill_missing(read_raw_trips(spark, paths))
-    return df.withColumns({z: F.coalesce(F.col(z), F.lit("0")) for z in ZONE_COLUMNS})
+    return fill_trips(read_raw_trips(spark, paths))
 
 
 def side_columns(side: str) -> tuple[str, str]:
