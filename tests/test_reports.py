@@ -63,8 +63,12 @@ def test_leak_free_features_ignore_their_own_and_later_counts(spark):
     assert table(1) == table(1000)
 
 
-def test_backtest_and_evaluation(spark, small_dir):
-    rows = jobs.backtest_forecast(spark, small_dir, QUICK).collect()
+def test_backtest_and_evaluation(spark, small_dir, tmp_path):
+    written = cli.run_backtest(spark, small_dir, str(tmp_path), QUICK)
+    rows = spark.read.parquet(written["days"]).collect()
+    errors = spark.read.csv(written["errors"], header=True, inferSchema=True).where("zone_id is null").first()
+    mae = sum(abs(r.prediction - r.actual) for r in rows) / len(rows)
+    assert abs(errors.prediction_mae - mae) < 1e-6
     zones = {r.zone_id for r in rows}
     assert zones and len(rows) == 85 * len(zones) == len({(r.zone_id, r.day) for r in rows})
     assert {r.horizon for r in rows} == set(range(1, 86))

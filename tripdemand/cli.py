@@ -4,6 +4,7 @@
     python -m tripdemand curate   --data DIR --out OUT
     python -m tripdemand describe --data DIR --out OUT [--min-trips N] [--top-n N]
     python -m tripdemand forecast --data DIR --out OUT [--side pickup|dropoff]
+    python -m tripdemand backtest --data DIR --out OUT
 
 ``DIR`` holds the input tables (see ``tripdemand.plans.jobs``).  ``load`` and
 ``curate`` also take trip files or folders (``--trips``) and a zone map as a
@@ -21,7 +22,8 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from tripdemand.operators import demand, flows, quality
+from tripdemand.operators import demand, flows, forecast, quality
+from tripdemand.operators.model import BoostParams
 from tripdemand.plans import describe, jobs
 from tripdemand.plans.load import TripInputs, save_table
 from tripdemand.sources import sinks
@@ -81,10 +83,20 @@ def run_forecast(spark: SparkSession, data_dir: str, out: str, side: str = "pick
     return jobs.demand_forecast(spark, data_dir, side).write_outputs(out)
 
 
+def run_backtest(
+    spark: SparkSession, data_dir: str, out: str, params: BoostParams | None = None
+) -> dict[str, str]:
+    """Write the forecast of known days next to their counts, and its errors per zone and overall."""
+    paths = {"days": f"{out}/backtest", "errors": f"{out}/backtest_errors"}
+    save_table(jobs.backtest_forecast(spark, data_dir, params), paths["days"])
+    sinks.write_csv(forecast.backtest_errors(spark.read.parquet(paths["days"])), paths["errors"])
+    return paths
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     ap = argparse.ArgumentParser(prog="tripdemand", description="Trip-demand batch jobs on Spark.")
     sub = ap.add_subparsers(dest="job", required=True)
-    for name in ("load", "curate", "describe", "forecast"):
+    for name in ("load", "curate", "describe", "forecast", "backtest"):
         p = sub.add_parser(name)
         p.add_argument("--data", required=True, help="folder with the input tables")
         p.add_argument("--out", required=True, help="folder for the results")
@@ -103,6 +115,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         written = run_load(spark, args.data, out, args.trips, args.zones)
     elif args.job == "curate":
         written = run_curate(spark, args.data, out, args.trips, args.zones)
+    elif args.job == "backtest":
+        written = run_backtest(spark, args.data, out)
     elif args.job == "describe":
         written = run_describe(spark, args.data, out, args.min_trips, args.top_n or None)
     else:

@@ -115,6 +115,16 @@ def recursive_fixed(
     return z.select("zone_id", F.col("r._days").alias("day"), F.col("r._p").alias("prediction"))
 
 
+def backtest_errors(backtest: DataFrame) -> DataFrame:
+    """MAE and RMSE of the model and of the seasonal forecast, per zone and overall (zone_id NULL)."""
+
+    def errors(name: str) -> list[Column]:
+        off = F.col(name) - F.col("actual")
+        return [F.avg(F.abs(off)).alias(f"{name}_mae"), F.sqrt(F.avg(off * off)).alias(f"{name}_rmse")]
+
+    return backtest.rollup("zone_id").agg(*errors("prediction"), *errors("naive"))
+
+
 def forecast_summary(daily_forecast: DataFrame, zone_col: str = "zone_id") -> DataFrame:
     """Mean prediction per zone over the horizon: <zone_col>, pred_trip_count."""
     return daily_forecast.groupBy(F.col("zone_id").alias(zone_col)).agg(

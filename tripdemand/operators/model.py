@@ -275,7 +275,9 @@ def tree_ensemble(spark: SparkSession, gbt: GBTRegressionModel, path: str, n_tre
             continue
         if nc is not None and nc >= 0:
             is_cat[tid[i], nid[i]] = True
-            vals = list(lc)[:2]
+            vals = list(lc)
+            if len(vals) > 2:
+                raise ValueError("a split on more than two categories is not supported")
             cat_left[tid[i], nid[i], : len(vals)] = vals
         else:
             threshold[tid[i], nid[i]] = lc[0]

@@ -169,7 +169,8 @@ class DemandForecast:
     def daily_forecast(self) -> DataFrame:
         m = self.model()
         seed = fc.forecast_seed(self.daily(), self.targets())
-        seed = seed.repartition(max(1, min(64, len(m.vocab) // 8 + 1)), "zone_id")
+        tasks = min(self.inputs.spark.sparkContext.defaultParallelism, len(m.vocab) // 8 + 1)
+        seed = seed.repartition(tasks, "zone_id")
         return mdl.recursive_model_forecast(
             seed, self.inputs.spark, self.ensemble(), m.vocab, self.horizon_start, self.horizon_end
         )
