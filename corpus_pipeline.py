@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripdemand.llm.bpe import encode_texts, read_ranks
 from tripdemand.llm.jobs import vocabulary_path
 from tripdemand.llm.language import UNDETERMINED, identify_language, train_language_model
-from tripdemand.llm.minhash import near_duplicates
+from tripdemand.llm.minhash import keep_first_copies
 from tripdemand.llm.mixing import mix_sources
 from tripdemand.llm.substrings import remove_repeats
 
@@ -24,9 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies."""
-    dropped = near_duplicates(docs, length=5, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every group of near copies, so that the next stage does not cut them all."""
+    return keep_first_copies(docs, length=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

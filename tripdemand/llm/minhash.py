@@ -225,3 +225,21 @@ def near_duplicates(docs: DataFrame, length: int = 5, percent: int = 80) -> Data
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id"),
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def keep_first_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies: one row of each group of ``near_duplicates``.
+
+    Rows are compared one by one, so doc_ids may repeat or be null.  The row
+    with the smallest doc_id stays, and one without a doc_id only if all its
+    copies lack one too.  Texts without a word have no copies and all stay.
+    """
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns))
+    # The numbers depend on how the rows are dealt out, so they are written down once.
+    rows = materialize(
+        docs.withColumn("_order", order).withColumn("_row", F.monotonically_increasing_id()), "numbered"
+    )
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), length, percent)
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "_order"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct("_order", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
