@@ -16,11 +16,18 @@ from tripdemand.llm.minhash import keep_first_copies
 from tripdemand.llm.mixing import mix_sources
 from tripdemand.llm.substrings import remove_repeats
 
+# Share of the evidence from which a predicted language replaces the one given.
+OVERRULES = 0.9999
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter, which have no language, and fill in missing languages."""
+    """Drop texts without a letter, which have no language; fill in missing languages and correct wrong ones.
+
+    Ambiguous texts stay with the language they came with, or without one.
+    """
     found = identify_language(docs, train_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    trusted = ~F.col("ambiguous") & (F.col("lang").isNull() | (F.col("score") >= OVERRULES))
+    return found.withColumn("lang", F.when(trusted, F.col("lang_pred")).otherwise(F.col("lang"))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

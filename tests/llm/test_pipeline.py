@@ -20,3 +20,14 @@ def test_one_copy_of_a_repeated_document_keeps_its_text(spark):
         docs = stage(spark, docs, "")
     got = sorted((r.text, r.doc_id, r.n_chars) for r in docs.collect())
     assert got == [(t, i, len(t)) for t, i in zip(texts, (1, 2, None, 3, 3))]
+
+
+def test_languages_are_filled_in_and_corrected_where_the_text_is_clear(spark):
+    sounds = {"aa": "kato mika toka", "bb": "schung erung lisch"}
+    rows = [document(i, f"{text} " * 20, lang) for lang, text in sounds.items() for i in range(50)]
+    a, b = (f"{text} " * 20 for text in sounds.values())
+    # q is in no text of a known language, so it tells nothing.
+    rows += [document(100, a, "bb"), document(101, b, None), document(102, "q", None), document(103, "12 %", "aa")]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    got = {r.doc_id: r.lang for r in pipeline.keep_known_languages(spark, docs, "").where("doc_id >= 100").collect()}
+    assert got == {100: "aa", 101: "bb", 102: None}
