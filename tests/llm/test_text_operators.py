@@ -83,6 +83,17 @@ def test_rules_drop_texts_unusual_for_their_kind(spark):
     assert apply_quality_rules(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_rules_keep_what_a_part_of_a_source_shares(spark):
+    rng = random.Random(3)
+
+    def text(table: bool) -> str:
+        return " ".join(f"{rng.random():.4f}" + "|" * table for _ in range(80))
+
+    rows = [(i, text(i % 5 == 0 and i % 2 == 0), "aa", "st"[i % 2]) for i in range(1000)] + [(1001, text(True), "aa", "t")]
+    got = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r.doc_id for r in got.where("not kept").collect()] == [1001]
+
+
 def test_codewords_differ_in_many_bits():
     for n in (2, 4, 6, 40):
         code = codewords(n)

@@ -25,8 +25,10 @@ MEASURES = {"symbol_share": 0.05, "word_length": 2.0, "repeat_share": 0.3, "dup_
 
 # Texts a group needs for thresholds of its own.
 LEAST_TEXTS = 200
-# How many times the distance between median and quartile a text may lie off the median.
-REACH = 8.0
+# Where a group's tails begin.  What over a tenth of its texts share is usual for it.
+TAIL = 0.1
+# How many times the distance between median and tail a text may lie off the median.
+REACH = 2.0
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -116,8 +118,8 @@ def _bounds(sketch: str, slack: float) -> Column:
     def at(rank: float) -> Column:
         return F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
 
-    low = at(0.5) - F.greatest(REACH * (at(0.5) - at(0.25)), F.lit(slack))
-    high = at(0.5) + F.greatest(REACH * (at(0.75) - at(0.5)), F.lit(slack))
+    low = at(0.5) - F.greatest(REACH * (at(0.5) - at(TAIL)), F.lit(slack))
+    high = at(0.5) + F.greatest(REACH * (at(1 - TAIL) - at(0.5)), F.lit(slack))
     return F.struct(low.alias("low"), high.alias("high"))
 
 
