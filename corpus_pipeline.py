@@ -15,6 +15,7 @@ from tripdemand.llm.language import UNDETERMINED, identify_language, train_langu
 from tripdemand.llm.minhash import keep_first_copies
 from tripdemand.llm.mixing import mix_sources
 from tripdemand.llm.substrings import remove_repeats
+from tripdemand.session import materialize
 
 # Share of the evidence from which a predicted language replaces the one given.
 OVERRULES = 0.9999
@@ -61,8 +62,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of a data folder."""
+    """All stages over the ``documents`` table of a data folder.
+
+    Each stage reads the written result of the one before; the last stays lazy.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, data_dir)
-    return docs
+    for name, stage in STAGES[:-1]:
+        docs = materialize(stage(spark, docs, data_dir), name)
+    return STAGES[-1][1](spark, docs, data_dir)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline as pipeline
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -31,3 +35,12 @@ def test_languages_are_filled_in_and_corrected_where_the_text_is_clear(spark):
     docs = spark.createDataFrame(rows, DOCUMENTS)
     got = {r.doc_id: r.lang for r in pipeline.keep_known_languages(spark, docs, "").where("doc_id >= 100").collect()}
     assert got == {100: "aa", 101: "bb", 102: None}
+
+
+def test_each_stage_is_computed_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([document(1, "a")], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    new = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()
+    stages = [("first", lambda s, docs, d: docs.withColumn("text", new())), ("last", lambda s, docs, d: docs)]
+    monkeypatch.setattr(pipeline, "STAGES", stages)
+    result = pipeline.run(spark, str(tmp_path))
+    assert result.collect() == result.collect()
