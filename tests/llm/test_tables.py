@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tripdemand.llm.chat import rotate_perspectives
+from tripdemand.llm.chat import deal_turns, rotate_perspectives
 from tripdemand.llm.mixing import mix_sources, move_three
 from tripdemand.llm.separators import count_tokens, token_files
 from tripdemand.llm.topk import exact_top_k
@@ -102,3 +102,26 @@ def test_every_participant_gets_a_view(spark):
     assert [view.text[s.start : s.end] for s in view.loss_spans] == ["Hello<|im_end|>"]
     parts = rotate_perspectives(table.where("conv_id = 1"), part_chars=5).where("perspective = 'Bo'").collect()
     assert "".join(r.text for r in sorted(parts, key=lambda r: r.part)) == view.text and len(parts) > 1
+
+
+def test_a_long_conversation_is_dealt_out_in_order(spark):
+    # Invented turns; those without a conv_id all have the same number.
+    rows = [(1, i, "ab"[i % 2], f"t{i} ") for i in range(3000)] + [(None, 0, "a", f"{i:04} ") for i in range(3000)]
+    rows += [(2, 0, "a", "short")]
+    random.Random(6).shuffle(rows)
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        sizes = deal_turns(table)[0].groupBy("conv_id", "range").count().collect()
+        assert max(r["count"] for r in sizes) < 2000
+        got = rotate_perspectives(table, part_chars=4000).where("perspective = 'a'").orderBy("part").collect()
+    finally:
+        spark.conf.unset(setting)
+    for conv in (1, None, 2):
+        said = [(r[2], r[3]) for r in sorted(r for r in rows if r[0] == conv)]
+        speaker = {"a": "assistant", "b": "user name=b"}
+        want = "".join(f"<|im_start|>{speaker[role]}\n{text}<|im_end|>\n" for role, text in said)
+        parts = [r for r in got if r.conv_id == conv]
+        assert "".join(r.text for r in parts) == want and sum(r.n_turns for r in parts) == len(said)
+        assert [r.part for r in parts] == list(range(len(parts)))

@@ -5,9 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripdemand.session import materialize
+
 NOBODY = "unknown"
 
 
+def deal_turns(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split conversations into ranges of turns, so that none has to be sorted in one task.
+
+    Returns the turns with ``range``, ``place`` and ``before``: their number and
+    the characters before them within the range.  The second table has a row per
+    conv_id and range, with the turns and characters in the ranges before it.
+    """
+    # The start of a text keeps the order and is short enough to sample.
+    dealt = turns.repartitionByRange("conv_id", "turn", "role", F.substring("text", 1, 32))
+    dealt = materialize(dealt.withColumn("range", F.spark_partition_id()), "turns")
+    order = Window.partitionBy("conv_id", "range").orderBy("turn", "role", "text")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    placed = dealt.withColumn("place", F.row_number().over(order)).withColumn(
+        "before", F.coalesce(F.sum(F.length("text")).over(earlier), F.lit(0))
+    )
+    sums = dealt.groupBy("conv_id", "range").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars"))
+    earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = sums.select(
+        "conv_id",
+        "range",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("turns_before"),
+        F.coalesce(F.sum("chars").over(earlier), F.lit(0)).alias("chars_before"),
+    )
+    return placed, ranges
+
+
 def rotate_perspectives(
     turns: DataFrame, context: tuple[str, ...] = ("system",), part_chars: int = 1_000_000
 ) -> DataFrame:
@@ -39,15 +67,19 @@ def rotate_perspectives(
         return F.replace(F.coalesce(column, F.lit(null)), F.lit("<|"), F.lit("< |"))
 
     turns = turns.select("conv_id", "turn", plain("role", NOBODY).alias("role"), plain("text", "").alias("text"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    before = F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    placed = turns.withColumn("place", F.row_number().over(order)).withColumn(
-        "part", F.floor(F.coalesce(before, F.lit(0)) / part_chars)
-    )
+    placed, ranges = deal_turns(turns)
     people = turns.where(~F.col("role").isin(*context)).select(
         F.col("conv_id").alias("_conv"), F.col("role").alias("perspective")
     )
-    views = placed.join(people.distinct(), F.col("conv_id").eqNullSafe(F.col("_conv"))).drop("_conv")
+    seen = ranges.join(people.distinct(), F.col("conv_id").eqNullSafe(F.col("_conv"))).drop("conv_id")
+    seen = seen.withColumnRenamed("range", "_range")
+    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("range") == F.col("_range"))
+    views = placed.join(seen, same).withColumns(
+        {
+            "place": F.col("place") + F.col("turns_before"),
+            "part": F.floor((F.col("before") + F.col("chars_before")) / part_chars),
+        }
+    )
     own = F.col("role") == F.col("perspective")
     speaker = (
         F.when(own, F.lit("assistant"))
