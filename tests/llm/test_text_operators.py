@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripdemand.llm.bpe import SPLIT_PATTERN, Encoder, StreamDecoder, decode_tokens, encode_texts, read_ranks
 from tripdemand.llm.language import codewords, identify_language, train_language_model
@@ -72,6 +73,13 @@ def test_statistics_equal_plain_counts(spark):
         assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
 
 
+def test_runs_of_a_very_long_text_are_not_confused(spark):
+    # The hashes of these two runs agree in their lower 43 bits.
+    text = F.concat(F.lit("w3095323 x y w4012245 x y"), F.repeat(F.lit(" so"), F.lit(1 << 20)))
+    got = text_statistics(spark.range(1).select(text.alias("text"))).first()
+    assert (got.n_words, got.n_repeat_words) == ((1 << 20) + 6, 1 << 20)
+
+
 def test_rules_drop_texts_unusual_for_their_kind(spark):
     rng = random.Random(2)
     schema = "doc_id long, text string, lang string, source string"

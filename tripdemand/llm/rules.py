@@ -39,28 +39,21 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words in runs of three that occur at least twice in the text.
 
-    Each run becomes a number: a hash above, its place below.  Sorting brings
-    equal runs together without comparing all pairs.
+    Each run becomes a hash with its place.  Sorting brings equal runs together
+    without comparing all pairs.
     """
     n = F.size(words)
-    bits = F.ceil(F.log2(n + F.lit(2.0))).cast("int")
-
-    def high(x: Column) -> Column:
-        return F.call_function("shiftrightunsigned", x, bits)
-
-    def place(x: Column) -> Column:
-        return x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
 
     def numbered(word: Column, i: Column) -> Column:
         run = F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))
-        return F.call_function("shiftleft", run, bits).bitwiseOR(i.cast("long"))
+        return F.struct(run.alias("run"), i.alias("place"))
 
     def places(runs: Column) -> Column:
         def twice(x: Column, i: Column) -> Column:
-            before = (i > 0) & (high(F.get(runs, i - 1)) == high(x))
-            return before | F.coalesce(high(F.get(runs, i + 1)) == high(x), F.lit(False))
+            before = (i > 0) & (F.get(runs, i - 1)["run"] == x["run"])
+            return before | F.coalesce(F.get(runs, i + 1)["run"] == x["run"], F.lit(False))
 
-        return F.sort_array(F.transform(F.filter(runs, twice), place))
+        return F.sort_array(F.transform(F.filter(runs, twice), lambda x: x["place"]))
 
     def covered(at: Column) -> Column:
         steps = F.transform(at, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - p, F.lit(3))))
