@@ -25,8 +25,8 @@ MEASURES = {"symbol_share": 0.05, "word_length": 2.0, "repeat_share": 0.3, "dup_
 
 # Texts a group needs for thresholds of its own.
 LEAST_TEXTS = 200
-# Where a group's tails begin.  What over a tenth of its texts share is usual for it.
-TAIL = 0.1
+# Where a group's tails begin.  What a larger share of its texts have in common is usual for it.
+TAIL = 0.15
 # How many times the distance between median and tail a text may lie off the median.
 REACH = 2.0
 
