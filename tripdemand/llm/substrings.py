@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripdemand.llm.text import WordHasher, Words, chunks, mix64, runs_within
+from tripdemand.llm.text import WordHasher, Words, chunks, mix64, runs_within, spread, without_words
 from tripdemand.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -91,21 +91,13 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64), np.repeat(np.arange(len(lists)), sizes)
 
 
-def _spread(at: np.ndarray, before: int, after: int, size: int) -> np.ndarray:
-    """Whether each of ``size`` places lies from ``before`` places before to ``after`` places after one in ``at``."""
-    edge = np.zeros(size + 1, np.int64)
-    np.add.at(edge, np.maximum(at - before, 0), 1)
-    np.add.at(edge, np.minimum(at + after + 1, size), -1)
-    return np.cumsum(edge[:-1]) > 0
-
-
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     period = period_for(window)
     hasher = WordHasher(seed=22)
     for batch in chunks(batches):
         words = Words(batch.column("text"))
         places, text = _flat(batch.column("places"))
-        near = _spread(words.bounds[text] + places, period - 1, 0, len(words.start))
+        near = spread(words.bounds[text] + places, period - 1, 0, len(words.start))
         start = runs_within(words, window)
         start = start[near[start]]
         text, place = _places(words, start)
@@ -117,25 +109,12 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
     for batch in chunks(batches):
         words = Words(batch.column("text"))
         places, text = _flat(batch.column("places"))
-        gone = _spread(words.bounds[text] + places, 0, window - 1, len(words.start))
-        removed = np.add.reduceat(np.append(gone, False), words.bounds[:-1]) * (words.counts() > 0)
-        # A removed word goes with the white space after it.
-        until = np.append(words.start[1:], len(words.data))
-        last = np.zeros(len(words.start), bool)
-        last[words.bounds[1:][words.counts() > 0] - 1] = True
-        until = np.where(last, words.end, until)
-        edge = np.zeros(len(words.data) + 1, np.int8)
-        edge[words.start[gone]] += 1
-        np.subtract.at(edge, until[gone], 1)
-        keep = np.cumsum(edge[:-1]) == 0
-        left = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
-        data = words.data[keep].tobytes()
-        texts = [data[a:b].decode() for a, b in zip(left[:-1], left[1:])]
-        texts = [t if r else old for t, r, old in zip(texts, removed, batch.column("text").to_pylist())]
+        gone = spread(words.bounds[text] + places, 0, window - 1, len(words.start))
+        texts, removed = without_words(batch.column("text"), words, gone)
         columns = {name: batch.column(name) for name in batch.schema.names if name not in ("places", "_row")}
-        columns["text"] = pa.array(texts, batch.schema.field("text").type)
+        columns["text"] = texts
         columns["n_words"] = pa.array(words.counts().astype(np.int64))
-        columns["n_removed"] = pa.array(removed.astype(np.int64))
+        columns["n_removed"] = pa.array(removed)
         yield pa.record_batch(list(columns.values()), list(columns))
 
 

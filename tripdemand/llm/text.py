@@ -20,6 +20,7 @@ ship_by_value(__name__)
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 CHUNK_BYTES = 1 << 20
+CHUNK_ROWS = 1 << 10
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -117,13 +118,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def chunks(
     batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows with about ``size`` bytes of text, to bound memory."""
+    """Slices of whole rows with about ``size`` bytes of text and few rows, to bound memory."""
     for batch in batches:
         _, offsets = text_bytes(batch.column(column))
         row = 0
         while row < batch.num_rows:
             last = int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1
-            last = min(max(last, row + 1), batch.num_rows)
+            last = min(max(last, row + 1), row + CHUNK_ROWS, batch.num_rows)
             yield batch.slice(row, last - row)
             row = last
 
@@ -133,3 +134,29 @@ def runs_within(words: Words, length: int) -> np.ndarray:
     n = len(words.start)
     text_end = np.repeat(words.bounds[1:], words.counts())
     return np.flatnonzero(np.arange(n) + length <= text_end)
+
+
+def spread(at: np.ndarray, before: int, after: int | np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` places lies from ``before`` places before to ``after`` places after one in ``at``."""
+    edge = np.zeros(size + 1, np.int64)
+    np.add.at(edge, np.maximum(at - before, 0), 1)
+    np.add.at(edge, np.minimum(at + after + 1, size), -1)
+    return np.cumsum(edge[:-1]) > 0
+
+
+def without_words(texts: pa.Array, words: Words, gone: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts less the words marked in ``gone``, each with the white space after it, and how many each lost."""
+    filled = words.counts() > 0
+    removed = np.add.reduceat(np.append(gone, False), words.bounds[:-1]) * filled
+    until = np.append(words.start[1:], len(words.data))
+    last = np.zeros(len(words.start), bool)
+    last[words.bounds[1:][filled] - 1] = True
+    until = np.where(last, words.end, until[: len(words.start)])
+    edge = np.zeros(len(words.data) + 1, np.int8)
+    edge[words.start[gone]] += 1
+    np.subtract.at(edge, until[gone], 1)
+    keep = np.cumsum(edge[:-1]) == 0
+    left = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
+    data = words.data[keep].tobytes()
+    cut = [data[a:b].decode() if r else old.as_py() for a, b, r, old in zip(left[:-1], left[1:], removed, texts)]
+    return pa.array(cut, texts.type), removed.astype(np.int64)
