@@ -12,6 +12,7 @@ from tripdemand.llm.chat import rotate_perspectives
 from tripdemand.llm.language import identify_language, train_language_model
 from tripdemand.llm.minhash import near_duplicates
 from tripdemand.llm.mixing import mix_sources
+from tripdemand.llm.personal import KINDS, find_personal_data
 from tripdemand.llm.quality import score_quality, train_quality_model
 from tripdemand.llm.rules import apply_quality_rules
 from tripdemand.llm.substrings import remove_repeats
@@ -101,3 +102,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
     )
     return exact_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts of strict forms, their digest, and all spans."""
+    found = find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    strict = F.filter("spans", lambda s: s["strict"])
+    counts = [
+        F.size(F.filter(strict, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in KINDS
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+    )
