@@ -111,11 +111,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     strict = F.filter("spans", lambda s: s["strict"])
-    counts = [
-        F.size(F.filter(strict, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in KINDS
-    ]
     return found.select(
-        "doc_id", *counts, F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+        "doc_id",
+        *map(number, KINDS),
+        F.sha2(joined(strict), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
     )

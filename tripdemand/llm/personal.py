@@ -268,7 +268,7 @@ def find_personal_data(docs: DataFrame, least: float = 0.5) -> DataFrame:
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.drop("text").schema.fields]
     found = materialize(docs.mapInArrow(_candidates, ", ".join([*fields, f"candidates {CANDIDATES}"])), "candidates")
     scores = train_span_classifier(found)
-    table = F.from_json(F.lit("{}"), "map<int, double>")
+    table = F.expr("cast(map() as map<int, double>)")
     if scores:
         table = F.map_from_arrays(F.lit(list(scores)), F.lit(list(scores.values())))
     kinds = F.array(*map(F.lit, KINDS))
