@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tripdemand.llm.bpe import SPLIT_PATTERN, Encoder, StreamDecoder, decode_tokens, encode_texts, read_ranks
+from tripdemand.llm import bpe
+from tripdemand.llm.bpe import (
+    SPLIT_PATTERN,
+    Encoder,
+    StreamDecoder,
+    decode_tokens,
+    encode_texts,
+    read_ranks,
+    token_digests,
+)
 from tripdemand.llm.language import codewords, identify_language, train_language_model
 from tripdemand.llm.quality import score_quality, train_quality_model
 from tripdemand.llm.rules import apply_quality_rules, text_statistics
@@ -173,3 +184,28 @@ def test_decoder_waits_for_whole_characters(ranks):
     parts = [decoder.feed([i]) for i in ids] + [decoder.feed([], final=True)]
     assert "".join(parts) == "a 𝄞€ b" and "" in parts[:-1]
     assert StreamDecoder({0: b"\xe2\x82"}).feed([0], final=True) == "�"
+
+
+def test_kept_tables_stay_within_their_bytes(ranks, monkeypatch):
+    for table, room in (("KEPT_PIECES", 1 << 20), ("KEPT_STATES", 3 << 20)):
+        monkeypatch.setattr(bpe, table, room)
+    rng = random.Random(6)
+    encoder = Encoder(ranks)
+    tracemalloc.start()
+    for _ in range(20):
+        encoder.encode(" ".join("".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(500)))
+        assert encoder.size <= 1 << 20 and encoder.transducer.size < 1.01 * (3 << 20)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert encoder.older and kept < 5 << 20
+
+
+def test_digests_are_those_of_ids_and_text(spark, ranks):
+    encoder = Encoder(ranks)
+    rows = [(i if i else None, t, "x") for i, t in enumerate([*ODD, "Été, don't €"])]
+    got = token_digests(spark.createDataFrame(rows, "doc_id long, text string, n_tokens string"), ranks).collect()
+    for row, (doc_id, text, _) in zip(sorted(got, key=lambda r: r.doc_id or 0), rows):
+        ids = encoder.encode(text or "").tolist()
+        digests = [hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), text or "")]
+        assert tuple(row) == (doc_id, len(ids), *digests)
+    assert token_digests(spark.createDataFrame([], "doc_id long, text string"), ranks).isEmpty()

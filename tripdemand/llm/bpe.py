@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import codecs
+import hashlib
+import marshal
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +31,11 @@ ship_by_value(__name__)
 # The split pattern of the byte-level vocabularies; each match is encoded alone.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Bounds on what a worker keeps.  Full tables are emptied and filled anew.
-KEPT_PIECES = 1 << 17
-KEPT_MOVES = 1 << 19
+# Bytes of pieces and of states that a worker keeps.  Full tables are emptied and filled anew.
+KEPT_PIECES = 96 << 20
+KEPT_STATES = 112 << 20
+# What an entry of a dictionary takes: its place, a number as key and the head of its value.
+ENTRY_BYTES = 130
 NEVER = 1 << 62
 
 
@@ -41,6 +45,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _packed(ids: tuple[int, ...]) -> bytes:
+    return array("i", ids).tobytes() if ids else b""
+
+
+def _written(state: tuple) -> bytes:
+    return marshal.dumps(state, 2)  # this version writes equal states alike
+
+
 class Transducer:
     """Encodes one piece of text at a time; states and moves are made on demand."""
 
@@ -48,15 +60,19 @@ class Transducer:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.beginnings = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.stable: dict[tuple[int, ...], bool] = {}
         self.clear()
 
     def clear(self) -> None:
         # A state: the bytes a longer token may begin with, and for each place in
-        # them the last token up to there and the tokens not emitted yet.
-        self.states = [(b"", ((-1, ()),))]
+        # them the last token up to there and the tokens not emitted yet.  States
+        # are kept written out as bytes, a tenth of the size of their objects.
+        self.states = [_written((b"", ((-1, ()),)))]
         self.numbers = {self.states[0]: 0}
-        self.moves: dict[tuple[int, int], tuple[int, tuple[int, ...]]] = {}
+        # By state and byte in one number: the next state, and the ids emitted on the way if any.
+        self.moves: dict[int, int] = {}
+        self.emits: dict[int, bytes] = {}
+        self.stable: dict[int, bool] = {}
+        self.size = 0
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge neighbours by rank, the lowest and leftmost first."""
@@ -75,17 +91,17 @@ class Transducer:
         return [self.ranks[p] for p in parts]
 
     def holds(self, *tokens: int) -> bool:
-        """Whether merging the joined bytes of these tokens gives them back."""
-        if tokens not in self.stable:
-            if len(self.stable) > KEPT_MOVES:
-                self.stable.clear()
+        """Whether merging the joined bytes of one or two tokens gives them back."""
+        key = tokens[0] << 32 | tokens[-1] if len(tokens) > 1 else ~tokens[0]
+        if key not in self.stable:
+            self.size += ENTRY_BYTES
             joined = b"".join(self.tokens[t] for t in tokens)
             whole = len(tokens) > 1 and joined in self.ranks
-            self.stable[tokens] = not whole and tuple(self.merge(joined)) == tokens
-        return self.stable[tokens]
+            self.stable[key] = not whole and tuple(self.merge(joined)) == tokens
+        return self.stable[key]
 
-    def _move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        tail, readings = self.states[state]
+    def _move(self, state: int, byte: int) -> int:
+        tail, readings = marshal.loads(self.states[state])
         tail += bytes((byte,))
         for begin, (last, pending) in enumerate(readings):
             token = self.ranks.get(tail[begin:])
@@ -97,56 +113,68 @@ class Transducer:
         shared = 0
         while all(len(p) > shared and p[shared] == readings[0][1][shared] for _, p in readings):
             shared += 1
-        emitted = readings[0][1][:shared]
-        new = (tail, tuple((last, p[shared:]) for last, p in readings))
+        if shared:
+            self.emits[state << 8 | byte] = emitted = _packed(readings[0][1][:shared])
+            self.size += ENTRY_BYTES + len(emitted)
+        new = _written((tail, tuple((last, p[shared:]) for last, p in readings)))
         if new not in self.numbers:
             self.numbers[new] = len(self.states)
             self.states.append(new)
-        return self.numbers[new], emitted
+            self.size += ENTRY_BYTES + len(new)
+        self.size += ENTRY_BYTES
+        return self.numbers[new]
 
-    def encode(self, piece: bytes) -> list[int]:
+    def encode(self, piece: bytes) -> bytes:
+        """Ids of the tokens of a piece, four bytes each."""
         if piece in self.ranks:
-            return [self.ranks[piece]]
-        if len(self.moves) > KEPT_MOVES:
-            self.clear()
+            return _packed((self.ranks[piece],))
         state, out = 0, []
+        moves, emits = self.moves, self.emits
         for byte in piece:
-            step = self.moves.get((state, byte))
-            if step is None:
-                step = self.moves[state, byte] = self._move(state, byte)
-            state = step[0]
-            out += step[1]
-        out += self.states[state][1][-1][1]
-        return out
+            key = state << 8 | byte
+            state = moves.get(key, -1)
+            if state < 0:
+                if self.size > KEPT_STATES:  # numbers of states no longer hold, so begin again
+                    self.clear()
+                    return self.encode(piece)
+                state = moves[key] = self._move(key >> 8, byte)
+            if key in emits:
+                out.append(emits[key])
+        _, readings = marshal.loads(self.states[state])
+        out.append(_packed(readings[-1][1]))
+        return b"".join(out)
 
 
 class Encoder(dict):
-    """Tokens by piece of text, looked up or read by the transducer."""
+    """Token ids by piece of text, looked up or read by the transducer."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.older: dict[str, list[int]] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
         self.transducer = Transducer(ranks)
         self.split = regex.compile(SPLIT_PATTERN)
 
     def __reduce__(self):
         return Encoder, (self.transducer.ranks,)
 
-    def __missing__(self, piece: str) -> list[int]:
-        if len(self) > KEPT_PIECES:  # pieces still in use come back from the older table
+    def __missing__(self, piece: str) -> bytes:
+        if self.size > KEPT_PIECES // 2:  # pieces still in use come back from the older table
             self.older = dict(self)
             self.clear()
-        tokens = self.older.get(piece) or self.transducer.encode(piece.encode())
+            self.size = 0
+        ids = self.older.get(piece) or self.transducer.encode(piece.encode())
         if len(piece) < 100:
-            self[piece] = tokens
-        return tokens
+            self[piece] = ids
+            self.size += ENTRY_BYTES + 2 * len(piece) + len(ids)
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
         if len(text) < 1 << 20:
             pieces = self.split.findall(text)
         else:
             pieces = (match.group() for match in self.split.finditer(text))
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
 
 class StreamDecoder:
@@ -184,34 +212,50 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return docs.mapInArrow(encode, f"{fields}, tokens array<int>")
 
 
-def decode_tokens(rows: DataFrame, ranks: dict[bytes, int], step: int = 1 << 16) -> DataFrame:
+def _decoded(tokens: dict[int, bytes], ids: np.ndarray, step: int = 1 << 16) -> str:
+    decoder = StreamDecoder(tokens)
+    parts = [decoder.feed(ids[i : i + step].tolist()) for i in range(0, len(ids), step)]
+    return "".join(parts) + decoder.feed([], final=True)
+
+
+def decode_tokens(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded`` (string) to rows with ``tokens`` (array<int>); null decodes to an empty text."""
     rows = rows.drop("decoded")
     shared = rows.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
             column = batch.column("tokens")
             ids = column.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum([n or 0 for n in column.value_lengths().to_pylist()])
-            for row in np.split(ids, ends[:-1]):
-                decoder = StreamDecoder(shared.value)
-                tokens = row.tolist()
-                parts = [decoder.feed(tokens[i : i + step]) for i in range(0, len(tokens), step)]
-                texts.append("".join(parts) + decoder.feed([], final=True))
+            texts = [_decoded(shared.value, row) for row in np.split(ids, ends[:-1])]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     return rows.mapInArrow(decode, f"{fields}, decoded string")
 
 
-def token_digests(rows: DataFrame) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256) of encoded and decoded rows."""
-    ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
-    return rows.select(
-        "doc_id",
-        F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): tells whether two tokenizations agree without keeping them.
+
+    Each text is encoded, and its tokens are decoded again, in the same worker.
+    The digests are of the decimal ids joined by spaces and of the decoded text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared.value
+        for batch in chunks(batches):
+            rows = []
+            for text in batch.column("text"):
+                ids = encoder.encode(text.as_py() or "")
+                written = hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest()
+                decoded = _decoded(encoder.transducer.tokens, ids).encode()
+                rows.append((len(ids), written, hashlib.sha256(decoded).hexdigest()))
+            columns = [batch.column("doc_id"), *map(pa.array, zip(*rows))]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        digest, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdemand.llm.bpe import decode_tokens, encode_texts, read_ranks, token_digests
+from tripdemand.llm.bpe import read_ranks, token_digests
 from tripdemand.llm.chat import rotate_perspectives
 from tripdemand.llm.language import identify_language, train_language_model
 from tripdemand.llm.minhash import near_duplicates
@@ -69,9 +69,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's tokens, and a digest of the text they decode to."""
-    ranks = read_ranks(vocabulary_path())
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return token_digests(decode_tokens(encode_texts(docs, ranks).drop("text"), ranks))
+    return token_digests(_table(spark, data_dir, "documents"), read_ranks(vocabulary_path()))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -234,12 +234,17 @@ def keep_first_copies(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
     with the smallest doc_id stays, and one without a doc_id only if all its
     copies lack one too.  Texts without a word have no copies and all stay.
     """
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns))
-    # The numbers depend on how the rows are dealt out, so they are written down once.
-    rows = materialize(
-        docs.withColumn("_order", order).withColumn("_row", F.monotonically_increasing_id()), "numbered"
-    )
+    rows = docs.withColumn("_row", F.xxhash64(*docs.columns))
     groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), length, percent)
-    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "_order"), "_row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct("_order", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
+    # Rows that repeat each other in full share a number.  Those with words must leave only one.
+    several = (F.count("*") > 1) & (F.max("n_shingles") > 0)
+    groups = groups.groupBy(F.col("doc_id").alias("_row")).agg(
+        F.max("component_id").alias("component_id"), several.alias("_several")
+    )
+    order = rows.groupBy("_row").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("_order"))
+    first = groups.join(order, "_row").groupBy("component_id").agg(
+        F.min(F.struct("_order", "_row", "_several")).alias("first")
+    )
+    kept = rows.join(first.select("first._row", "first._several"), "_row")
+    once = kept.where("_several").select(docs.columns).dropDuplicates()
+    return kept.where("not _several").select(docs.columns).union(once)
