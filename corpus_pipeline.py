@@ -38,7 +38,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur elsewhere too."""
-    return remove_repeats(docs, window=35).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = remove_repeats(docs.drop("n_chars"), window=35)
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
