@@ -70,8 +70,6 @@ def _stump(feature: int, threshold: float, lo: float, hi: float) -> mdl.TreeEnse
     return mdl.TreeEnsemble(
         feature=np.array([[feature, -1, -1]]),
         threshold=np.array([[threshold, 0.0, 0.0]]),
-        is_cat=np.zeros((1, 3), dtype=bool),
-        cat_left=np.full((1, 3, 2), np.nan),
         left=np.array([[1, -1, -1]]),
         right=np.array([[2, -1, -1]]),
         value=np.array([[0.0, lo, hi]]),

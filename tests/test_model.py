@@ -61,27 +61,55 @@ def test_curve_follows_patience_rule(trained):
     assert m.vocab == sorted(m.vocab)
 
 
-def test_scorer_equals_transform(spark, trained, tmp_path):
+def table_of(spark, tagged, m, split):
+    vocab = spark.createDataFrame([(z, f"loc_{z}", i) for i, z in enumerate(m.vocab)], "zone_id string, feature_name string, slot int")
+    return feat.model_feature_table(tagged, vocab, len(m.vocab)).where(F.col("split") == split)
+
+
+def test_curve_is_the_error_of_each_prefix_of_the_trees(spark, trained):
     tagged, m = trained
-    path = str(tmp_path / "gbt")
-    m.gbt.write().overwrite().save(path)
-    ens = mdl.tree_ensemble(spark, m.gbt, path)
-    x = m.encoder.transform(mdl._numeric(tagged)).select("zone_id", "day", "features")
-    want = {(r.zone_id, r.day): r.prediction for r in m.gbt.transform(x).select("zone_id", "day", "prediction").collect()}
-    dense = x.select("zone_id", "day", F.col("features")).collect()
-    mat = np.array([r.features.toArray() for r in dense])
-    got = ens.predict(mat)
-    assert got == pytest.approx([want[(r.zone_id, r.day)] for r in dense], abs=1e-9)
-
-
-def test_model_beats_zone_mean_baseline(spark, trained, tmp_path):
+    assert m.rounds_trained == len(m.val_rmse)
+    rows = table_of(spark, tagged, m, "val").select("features", "label").collect()
+    x, y = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    errors = [np.sqrt(np.mean((m.trees.first(n + 2).predict(x) - y) ** 2)) for n in range(m.rounds_trained)]
+    assert errors == pytest.approx(m.val_rmse)
+
+
+def test_a_stored_model_predicts_alike(trained, tmp_path):
+    _, m = trained
+    mdl.save_model(m, str(tmp_path))
+    again = mdl.load_model(str(tmp_path))
+    x = np.random.default_rng(1).normal(100, 50, (50, len(m.vocab) + 6))
+    assert (again.trees.predict(x) == m.trees.predict(x)).all()
+    assert (again.val_rmse, again.best_round, again.vocab) == (m.val_rmse, m.best_round, m.vocab)
+
+
+def test_one_split_equals_a_search_of_all_splits(spark):
+    rng = np.random.default_rng(5)
+    days = [dt.date(2024, 2, 1) + dt.timedelta(days=i) for i in range(40)]
+    # Made-up features of two zones; the label depends on one of them.
+    rows = [(z, d, *map(int, rng.integers(0, 9, 6))) for z in "ab" for d in days]
+    columns = "zone_id string, day date, dayofweek int, is_weekend int, month int, rolling_avg int, trip_count_lag1 int, trip_count_lag7 int"
+    tagged = feat.with_split(spark.createDataFrame(rows, columns))
+    tagged = tagged.withColumn("trip_count", F.expr("if(trip_count_lag1 > 5, 40, 10) + if(zone_id = 'b', 3, 0)"))
+    params = mdl.BoostParams(max_rounds=1, max_depth=1, subsample=1, colsample=1, learning_rate=1, leaf_penalty=2)
+    m = mdl.fit_demand_model(tagged, params)
+    got = table_of(spark, tagged, m, "train").select("features", "label").collect()
+    x, y = np.array([r.features for r in got]), np.array([r.label for r in got])
+    best = None
+    for column in range(x.shape[1]):
+        for threshold in np.unique(x[:, column])[:-1]:
+            low = x[:, column] <= threshold
+            rest = y - y.mean()
+            value = np.where(low, rest[low].sum() / (low.sum() + 2), rest[~low].sum() / ((~low).sum() + 2))
+            gain = sum(rest[side].sum() ** 2 / (side.sum() + 2) for side in (low, ~low))
+            if best is None or gain > best[0]:
+                best = gain, y.mean() + value
+    assert m.trees.predict(x) == pytest.approx(best[1])
+
+
+def test_model_beats_zone_mean_baseline(spark, trained):
     tagged, m = trained
-    path = str(tmp_path / "gbt2")
-    m.gbt.write().overwrite().save(path)
-    ens = mdl.tree_ensemble(spark, m.gbt, path, m.best_round)
-    vocab = spark.createDataFrame([(z, f"loc_{z}", i) for i, z in enumerate(m.vocab)], "zone_id string, feature_name string, slot int")
-    table = feat.model_feature_table(tagged, vocab, len(m.vocab)).where("split = 'test'")
-    scored = mdl.score_features(table, spark, ens).withColumn("trip_count", F.col("label"))
-    model_rmse = mdl.regression_metrics(scored).first().rmse
-    base_rmse = mdl.zone_mean_baseline(tagged).first().rmse
-    assert model_rmse < base_rmse
+    scored = mdl.score_features(table_of(spark, tagged, m, "test"), spark, m.best())
+    model_rmse = mdl.regression_metrics(scored.withColumn("trip_count", F.col("label"))).first().rmse
+    assert model_rmse < mdl.zone_mean_baseline(tagged).first().rmse

@@ -1,22 +1,16 @@
 """The demand model: one boosted regression-tree ensemble for all zones.
 
-Training uses MLlib's ``GBTRegressor`` on sparse feature vectors laid out as
-in ``features.feature_names``.  Early stopping follows a patience rule:
-training stops ``patience`` rounds after the best validation round, and the
-model keeps the rounds up to that best one.  MLlib has no patience setting,
-so the ensemble is grown in steps (same seed, so earlier trees repeat
-exactly) until the rule fires or the round budget is spent; each round's
-validation error comes from ``evaluateEachIteration`` in one pass.
-
-Scoring a prefix of the trees, and the recursive forecast that needs a
-prediction per zone and day, use ``TreeEnsemble``: the trees flattened into
-NumPy arrays, broadcast once and walked for whole Arrow batches at a time
-inside ``mapInPandas``.  A test pins it to ``model.transform``.
+Training (``boosting``) follows a patience rule: it stops ``patience`` rounds
+after the best validation round, and the model keeps the rounds up to that one.
+
+Scoring and the recursive forecast, which needs a prediction per zone and day,
+walk the trees for whole Arrow batches at a time inside ``mapInPandas``.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import io
 import json
 import math
 from collections.abc import Iterator
@@ -24,14 +18,12 @@ from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripdemand.operators.features import LEADING_FEATURES, TRAILING_FEATURES
+from tripdemand.operators.boosting import TreeEnsemble, boost
+from tripdemand.operators.features import LEADING_FEATURES, TRAILING_FEATURES, zone_vocabulary
 from tripdemand.workers import ship_by_value
 
 
@@ -39,11 +31,8 @@ from tripdemand.workers import ship_by_value
 class BoostParams:
     """Training settings of the demand forecaster: 500 rounds of depth 10, rate 0.05, sampling 0.8, patience 50.
 
-    ``learning_rate`` is the shrinkage of a tree fitted to the residual.
-    MLlib fits trees to the squared-error gradient, twice the residual, so
-    its step size is half of it.  ``colsample`` samples features per node in
-    MLlib rather than per tree.  ``min_instances`` stands in for the leaf
-    regularisation other boosters apply; MLlib has no L2 penalty on leaves.
+    ``subsample`` draws rows and ``colsample`` features, anew for each tree.
+    ``leaf_penalty`` counts as that many rows without a residual in each leaf.
     """
 
     max_rounds: int = 500
@@ -52,8 +41,9 @@ class BoostParams:
     subsample: float = 0.8
     colsample: float = 0.8
     patience: int = 50
-    min_instances: int = 5
-    max_bins: int = 32
+    min_instances: int = 1
+    leaf_penalty: float = 1.0
+    max_bins: int = 64
     seed: int = 42
 
     def fingerprint(self) -> str:
@@ -62,10 +52,9 @@ class BoostParams:
 
 @dataclass
 class TrainedModel:
-    """A fitted encoder and ensemble with its validation curve."""
+    """A fitted ensemble with its validation curve.  Its first tree is the mean, before any round."""
 
-    encoder: PipelineModel
-    gbt: GBTRegressionModel
+    trees: TreeEnsemble
     val_rmse: list[float]
     best_round: int
     vocab: list[str] = field(default_factory=list)
@@ -74,18 +63,11 @@ class TrainedModel:
 
     @property
     def rounds_trained(self) -> int:
-        return len(self.val_rmse)
-
+        return len(self.trees.weights) - 1
 
-def encoder_pipeline() -> Pipeline:
-    """Zone one-hot (ascending text order, no slot dropped) and the feature vector."""
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="zone_id", outputCol="zone_index", stringOrderType="alphabetAsc"),
-            OneHotEncoder(inputCol="zone_index", outputCol="zone_onehot", dropLast=False),
-            VectorAssembler(inputCols=LEADING_FEATURES + ["zone_onehot"] + TRAILING_FEATURES, outputCol="features"),
-        ]
-    )
+    def best(self) -> TreeEnsemble:
+        """The trees up to the best validation round."""
+        return self.trees.first(self.best_round + 1)
 
 
 def patience_stop(val_rmse: list[float], patience: int, max_rounds: int) -> tuple[int, int]:
@@ -111,74 +93,43 @@ def _numeric(df: DataFrame) -> DataFrame:
 
 
 def fit_demand_model(tagged: DataFrame, params: BoostParams | None = None) -> TrainedModel:
-    """Fit the zone one-hot encoder on all splits and the ensemble on 'train'.
+    """Fit the ensemble on the 'train' rows of a feature table with a ``split`` column.
 
-    ``tagged`` is a feature table with a ``split`` column.  Validation rows
-    ('val') drive early stopping.  The train and validation vectors are
-    cached for the boosting rounds and released afterwards.
+    The errors on the validation rows ('val') end the training; without any, all
+    rounds are trained and kept.  The zones of all splits have a feature each.
     """
     p = params or BoostParams()
-    encoder = encoder_pipeline().fit(tagged.select("zone_id"))
-    vocab = list(encoder.stages[0].labelsArray[0])
-    x = encoder.transform(_numeric(tagged)).select("features", "label", "split")
-    train = x.where(F.col("split") == "train").cache()
-    val = x.where(F.col("split") == "val").cache()
-    n_train, n_val = train.count(), val.count()
+    vocab = [r.zone_id for r in zone_vocabulary(tagged).orderBy("slot").collect()]
+    sizes = {r["split"]: r["count"] for r in tagged.groupBy("split").count().collect()}
+    n_train, n_val = sizes.get("train", 0), sizes.get("val", 0)
     if n_train == 0:
         raise ValueError("the training split is empty")
-    rounds = min(p.max_rounds, 2 * p.patience) if n_val else p.max_rounds
-    while True:
-        gbt = GBTRegressor(
-            lossType="squared",
-            maxIter=rounds,
-            stepSize=p.learning_rate / 2.0,
-            maxDepth=p.max_depth,
-            subsamplingRate=p.subsample,
-            featureSubsetStrategy=str(p.colsample),
-            minInstancesPerNode=p.min_instances,
-            maxBins=p.max_bins,
-            seed=p.seed,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        ).fit(train)
-        if not n_val:
-            curve, best = [], rounds
-            break
-        curve = [math.sqrt(max(e, 0.0)) for e in gbt.evaluateEachIteration(val, "squared")]
-        best, stop = patience_stop(curve, p.patience, p.max_rounds)
-        if stop <= rounds:
-            curve = curve[:stop]
-            break
-        rounds = p.max_rounds
-    train.unpersist()
-    val.unpersist()
-    return TrainedModel(encoder, gbt, curve, best, vocab, n_train, n_val)
+    rows = _numeric(tagged).where(F.col("split").isin("train", "val"))
+
+    def stop(errors: list[float]) -> bool:
+        return patience_stop(errors, p.patience, p.max_rounds)[1] <= len(errors)
+
+    trees, curve = boost(rows, vocab, p, stop)
+    best = patience_stop(curve, p.patience, p.max_rounds)[0] if curve else p.max_rounds
+    return TrainedModel(trees, curve, best, vocab, n_train, n_val)
 
 
 def save_model(m: TrainedModel, path: str) -> None:
-    """Write encoder, ensemble and curve under ``path`` (shared storage)."""
-    m.encoder.write().overwrite().save(f"{path}/encoder")
-    m.gbt.write().overwrite().save(f"{path}/gbt")
-    spark = SparkSession.getActiveSession()
+    """Write the trees and the curve under ``path`` (shared storage)."""
+    arrays = io.BytesIO()
+    np.savez_compressed(arrays, **m.trees.arrays())
     meta = {"val_rmse": m.val_rmse, "best_round": m.best_round, "vocab": m.vocab, "n_train": m.n_train, "n_val": m.n_val}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/meta"
-    )
+    row = (json.dumps(meta), bytearray(arrays.getvalue()))
+    spark = SparkSession.getActiveSession()
+    spark.createDataFrame([row], "meta string, trees binary").coalesce(1).write.mode("overwrite").parquet(f"{path}/model")
 
 
 def load_model(path: str) -> TrainedModel:
     """Read a model written by ``save_model``."""
-    spark = SparkSession.getActiveSession()
-    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-    return TrainedModel(
-        PipelineModel.load(f"{path}/encoder"),
-        GBTRegressionModel.load(f"{path}/gbt"),
-        meta["val_rmse"],
-        meta["best_round"],
-        meta["vocab"],
-        meta["n_train"],
-        meta["n_val"],
-    )
+    row = SparkSession.getActiveSession().read.parquet(f"{path}/model").first()
+    with np.load(io.BytesIO(row.trees)) as stored:
+        arrays = {name: stored[name] for name in stored.files}
+    return TrainedModel(TreeEnsemble(**arrays | {"depth": int(arrays["depth"])}), **json.loads(row.meta))
 
 
 def validation_curve(spark: SparkSession, m: TrainedModel) -> DataFrame:
@@ -187,103 +138,6 @@ def validation_curve(spark: SparkSession, m: TrainedModel) -> DataFrame:
     return spark.createDataFrame(rows, "round int, val_rmse double, is_best boolean")
 
 
-@dataclass
-class TreeEnsemble:
-    """Trees as padded arrays [tree, node]: a leaf has left = -1.
-
-    ``feature``/``threshold`` describe a continuous split (go left when
-    x <= threshold); for a categorical split ``cat_left`` holds the one or
-    two category values that go left (NaN when unused).
-    """
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    is_cat: np.ndarray
-    cat_left: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
-    weights: np.ndarray
-    depth: int
-
-    def arrays(self) -> dict:
-        """Plain arrays for a broadcast; ``TreeEnsemble(**arrays)`` rebuilds it."""
-        return {k: getattr(self, k) for k in self.__dataclass_fields__}
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """Sum of weighted tree outputs for each row of ``x`` [rows, features]."""
-        n, t = x.shape[0], self.feature.shape[0]
-        if t == 0:
-            return np.zeros(n)
-        trees = np.broadcast_to(np.arange(t), (n, t))
-        rows = np.broadcast_to(np.arange(n)[:, None], (n, t))
-        idx = np.zeros((n, t), dtype=np.int64)
-        for _ in range(self.depth + 1):
-            left = self.left[trees, idx]
-            leaf = left < 0
-            if leaf.all():
-                break
-            xv = x[rows, np.maximum(self.feature[trees, idx], 0)]
-            cat = self.is_cat[trees, idx]
-            cl = self.cat_left[trees, idx]
-            go_left = np.where(cat, (xv == cl[..., 0]) | (xv == cl[..., 1]), xv <= self.threshold[trees, idx])
-            nxt = np.where(go_left, left, self.right[trees, idx])
-            idx = np.where(leaf, idx, nxt)
-        return (self.value[trees, idx] * self.weights[None, :]).sum(axis=1)
-
-
-def tree_ensemble(spark: SparkSession, gbt: GBTRegressionModel, path: str, n_trees: int | None = None) -> TreeEnsemble:
-    """Flatten the first ``n_trees`` trees of a saved ensemble (``path``) into arrays.
-
-    Reads MLlib's saved tree layout (treeID, nodeData with id, prediction,
-    leftChild, rightChild and split).  The model is bounded by its round
-    budget and depth, so collecting it to the driver is safe.
-    """
-    weights = np.asarray(gbt.treeWeights, dtype=float)
-    t = len(weights) if n_trees is None else min(int(n_trees), len(weights))
-    nodes = (
-        spark.read.parquet(f"{path}/data")
-        .where(F.col("treeID") < t)
-        .select(
-            "treeID",
-            F.col("nodeData.id").alias("id"),
-            F.col("nodeData.prediction").alias("prediction"),
-            F.col("nodeData.leftChild").alias("left"),
-            F.col("nodeData.rightChild").alias("right"),
-            F.col("nodeData.split.featureIndex").alias("feature"),
-            F.col("nodeData.split.leftCategoriesOrThreshold").alias("lc"),
-            F.col("nodeData.split.numCategories").alias("ncat"),
-        )
-        .toPandas()
-    )
-    size = int(nodes["id"].max()) + 1 if len(nodes) else 1
-    shape = (t, size)
-    feature = np.full(shape, -1, dtype=np.int64)
-    threshold = np.zeros(shape)
-    is_cat = np.zeros(shape, dtype=bool)
-    cat_left = np.full(shape + (2,), np.nan)
-    left = np.full(shape, -1, dtype=np.int64)
-    right = np.full(shape, -1, dtype=np.int64)
-    value = np.zeros(shape)
-    tid, nid = nodes["treeID"].to_numpy(), nodes["id"].to_numpy()
-    value[tid, nid] = nodes["prediction"].to_numpy()
-    left[tid, nid] = nodes["left"].to_numpy()
-    right[tid, nid] = nodes["right"].to_numpy()
-    feature[tid, nid] = nodes["feature"].to_numpy()
-    for i, (lc, nc) in enumerate(zip(nodes["lc"], nodes["ncat"])):
-        if lc is None or len(lc) == 0:
-            continue
-        if nc is not None and nc >= 0:
-            is_cat[tid[i], nid[i]] = True
-            vals = list(lc)
-            if len(vals) > 2:
-                raise ValueError("a split on more than two categories is not supported")
-            cat_left[tid[i], nid[i], : len(vals)] = vals
-        else:
-            threshold[tid[i], nid[i]] = lc[0]
-    return TreeEnsemble(feature, threshold, is_cat, cat_left, left, right, value, weights[:t], gbt.getMaxDepth())
-
-
 def score_features(features: DataFrame, spark: SparkSession, ensemble: TreeEnsemble) -> DataFrame:
     """Score rows holding a dense ``features`` array with the broadcast ensemble.
 

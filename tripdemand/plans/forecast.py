@@ -96,20 +96,8 @@ class DemandForecast:
         return m
 
     def ensemble(self) -> mdl.TreeEnsemble:
-        """The stored trees up to the best validation round, as arrays."""
-
-        def make():
-            m = self.model()
-            path = self.model_dir or self._scratch_model()
-            return mdl.tree_ensemble(self.inputs.spark, m.gbt, f"{path}/gbt", m.best_round)
-
-        return self._once("ensemble", make)
-
-    def _scratch_model(self) -> str:
-        path = f"{checkpoint_dir(self.inputs.spark)}/model-{id(self):x}"
-        mdl.save_model(self.model(), path)
-        self.model_dir = path
-        return path
+        """The trees up to the best validation round."""
+        return self.model().best()
 
     def validation_curve(self) -> DataFrame:
         return mdl.validation_curve(self.inputs.spark, self.model())

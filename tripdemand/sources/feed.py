@@ -96,6 +96,11 @@ def _parsed(payload: str) -> Column:
     return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
+def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """``df`` with a column whose expression the optimizer can't repeat in later filters and projections."""
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def parse_feed(messages: DataFrame) -> DataFrame:
     """Parse feed messages; keeps every message with ``reason`` NULL when valid.
 
@@ -103,7 +108,7 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     the original ``payload``.  Sets the session to accept repeated JSON keys.
     """
     messages.sparkSession.conf.set(REPEATED_KEYS_CONF, "true")
-    m = messages.withColumn("_v", _parsed("payload"))
+    m = _once(messages, _parsed("payload"), "_v")
     v = F.col("_v")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     uid = F.try_variant_get(v, "$.trip_uid", "string")
@@ -121,9 +126,7 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         .when(~(pu_ts_ok & do_ts_ok), "bad_time")
         .when(~(pu_ok & do_ok), "bad_zone")
     )
-    return m.select(
-        "feed_offset",
-        "received_at",
+    fields = [
         uid.alias("trip_uid"),
         pu_ts.alias("pickup_ts"),
         do_ts.alias("dropoff_ts"),
@@ -135,8 +138,8 @@ def parse_feed(messages: DataFrame) -> DataFrame:
         F.try_variant_get(v, "$.total_amount", "double").alias("total_amount"),
         F.try_variant_get(v, "$.payment_type", "bigint").alias("payment_type"),
         reason.alias("reason"),
-        "payload",
-    )
+    ]
+    return _once(m, F.struct(*fields), "_trip").select("feed_offset", "received_at", "_trip.*", "payload")
 
 
 def valid_messages(parsed: DataFrame) -> DataFrame:
