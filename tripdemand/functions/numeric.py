@@ -20,9 +20,3 @@ def normalize(value: Column, lo: Column, hi: Column) -> Column:
     """
     scaled = F.when(hi > lo, (value - lo) / (hi - lo)).otherwise(F.lit(0.0))
     return F.least(F.greatest(scaled.cast("double"), F.lit(0.0)), F.lit(1.0))
-
-
-def zone_text(c: str | Column) -> Column:
-    """A zone id as decimal text without a fraction ('161'), from an integer or float id."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.cast("long").cast("string")

@@ -159,7 +159,6 @@ def flow_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter pairs (share >= 0.1%) from one bounded-memory pass."""
-    checkpoint_dir(spark)
     return sketches.heavy_flows(inputs(spark, data_dir).trips(), phi=0.001, eps=0.0001)
 
 
