@@ -94,3 +94,10 @@ def test_first_delivery_wins(spark):
     valid = feed.valid_messages(feed.parse_feed(spark.createDataFrame(rows, feed.FEED_SCHEMA)))
     (r,) = feed.first_deliveries(valid).collect()
     assert (r.feed_offset, r.copies) == (3, 3)
+
+
+def test_each_message_is_parsed_once(spark, small_dir):
+    messages = feed.read_feed(spark, f"{small_dir}/trip_feed.parquet")
+    trips = feed.first_deliveries(feed.valid_messages(feed.parse_feed(messages))).where("pu_zone = '7'")
+    plan = trips._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson(") == 1

@@ -83,17 +83,18 @@ def _zone(v: Column, name: str) -> tuple[Column, Column]:
     return F.regexp_replace(text, "^0+(?=[0-9])", ""), text.isNotNull()
 
 
-def _parsed(payload: str) -> Column:
-    """The payload as a variant; NULL unless it is exactly one JSON value.
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Add ``_v``, the payload as a variant; NULL unless it is exactly one JSON value.
 
     The parser stops after the first value.  So the payload is read as the first
     of two list items, the second being its own hash: text after the value, or a
     second value, moves or hides the hash.
     """
-    check = F.xxhash64(payload)
-    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), check.cast("string"), F.lit("]")))
-    whole = F.try_variant_get(pair, "$[1]", "bigint") == check
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    check = F.xxhash64("payload")
+    pair = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), check.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(F.col("_pair"), "$[1]", "bigint") == check
+    value = F.when(whole, F.try_variant_get(F.col("_pair"), "$[0]", "variant"))
+    return _once(_once(messages, pair, "_pair"), value, "_v")
 
 
 def _once(df: DataFrame, value: Column, name: str) -> DataFrame:
@@ -108,7 +109,7 @@ def parse_feed(messages: DataFrame) -> DataFrame:
     the original ``payload``.  Sets the session to accept repeated JSON keys.
     """
     messages.sparkSession.conf.set(REPEATED_KEYS_CONF, "true")
-    m = _once(messages, _parsed("payload"), "_v")
+    m = _parsed(messages)
     v = F.col("_v")
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     uid = F.try_variant_get(v, "$.trip_uid", "string")
