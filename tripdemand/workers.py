@@ -16,3 +16,17 @@ from pyspark import cloudpickle
 def ship_by_value(module_name: str) -> None:
     """Pickle the functions and classes of ``module_name`` by value."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class ByValue:
+    """Holds an object to broadcast whose class comes from a registered module.
+
+    Broadcasts are pickled by reference, whatever is registered here.  Inside
+    this holder the object travels by value, and workers read the object itself.
+    """
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self.value),)
