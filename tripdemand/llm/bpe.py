@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdemand.llm.text import chunks
-from tripdemand.workers import ship_by_value
+from tripdemand.workers import ByValue, ship_by_value
 
 ship_by_value(__name__)
 
@@ -198,7 +198,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """
     docs = docs.drop("tokens")
     # A worker keeps the broadcast encoder, and the states it has made, from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(ByValue(Encoder(ranks)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
@@ -241,7 +241,7 @@ def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     Each text is encoded, and its tokens are decoded again, in the same worker.
     The digests are of the decimal ids joined by spaces and of the decoded text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
+    shared = docs.sparkSession.sparkContext.broadcast(ByValue(Encoder(ranks)))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
