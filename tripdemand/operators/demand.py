@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripdemand.functions.calendar import calendar_columns, day_name, weekday
 from tripdemand.functions.numeric import normalize
+from tripdemand.operators.features import PERIOD_START
 from tripdemand.sources.trips import side_columns
 
 METRICS = ("average", "total")
@@ -171,3 +172,36 @@ def unknown_zone_trips(trips: DataFrame, mapped_ids: DataFrame) -> DataFrame:
     )
     return counts.join(mapped_ids, "zone_id", "left_anti")
 
+
+def demand_report(pickups: DataFrame, dropoffs: DataFrame, zones: DataFrame) -> DataFrame:
+    """Monthly pickups and drop-offs per zone, per borough and for the city.
+
+    ``pickups`` and ``dropoffs`` are daily counts (zone_id, day, trip_count).
+    ``level`` tells the rows apart: zone, borough or city.  A zone's borough is
+    that of its highest feature_no; zones without one form a borough of their
+    own.  ``change`` is pickups less those of the calendar month before, 0 if
+    there were none, and NULL in the first month of the modelling period.
+    """
+    month = F.date_trunc("month", "day").cast("date").alias("month")
+    none = F.lit(0).cast("long")
+    both = pickups.select("zone_id", month, F.col("trip_count").alias("pickups"), none.alias("dropoffs")).unionByName(
+        dropoffs.select("zone_id", month, none.alias("pickups"), F.col("trip_count").alias("dropoffs"))
+    )
+    sums = [F.sum(c).alias(c) for c in ("pickups", "dropoffs")]
+    boroughs = zones.groupBy("zone_id").agg(F.max(F.struct("feature_no", "borough"))["borough"].alias("borough"))
+    named = both.groupBy("month", "zone_id").agg(*sums).join(boroughs, "zone_id", "left")
+    level = F.when(F.grouping("borough") == 1, "city").when(F.grouping("zone_id") == 1, "borough").otherwise("zone")
+    report = named.rollup("month", "borough", "zone_id").agg(*sums, level.alias("level"), F.grouping("month").alias("all"))
+    earlier = Window.partitionBy("level", "borough", "zone_id").orderBy("month")
+    follows = F.lag("month").over(earlier) == F.add_months("month", -1)
+    before = F.when(follows, F.lag("pickups").over(earlier)).otherwise(0)
+    first = F.col("month") == F.date_trunc("month", F.lit(PERIOD_START)).cast("date")
+    return report.where("all = 0").select(
+        F.date_format("month", "yyyy-MM").alias("month"),
+        "level",
+        "borough",
+        "zone_id",
+        "pickups",
+        "dropoffs",
+        F.when(~first, F.col("pickups") - before).alias("change"),
+    )

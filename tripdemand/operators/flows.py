@@ -136,3 +136,32 @@ def flow_layer(bundled: DataFrame, bounded: bool = True) -> DataFrame:
             "intensity"
         ),
     )
+
+
+def flow_changes(old: DataFrame, new: DataFrame, top_old: DataFrame, top_new: DataFrame) -> DataFrame:
+    """The top flows of two sets of trips with their counts and shares in both, and a line.
+
+    ``old`` and ``new`` count all pairs of their set (see ``od_counts``), and
+    ``top_old`` and ``top_new`` are their ``top_flows``.  A share is a pair's part
+    of all trips in its set, 0 in an empty set.
+    """
+    ends = ("pu_x", "pu_y", "do_x", "do_y")
+    tops = top_old.unionByName(top_new).groupBy("pu_zone", "do_zone").agg(*[F.max(c).alias(c) for c in ends])
+    for name, od in (("old", old), ("new", new)):
+        counts = od.select("pu_zone", "do_zone", F.col("trip_count").alias(f"trips_{name}"))
+        tops = tops.join(counts, ["pu_zone", "do_zone"], "left").withColumn(
+            f"trips_{name}", F.coalesce(f"trips_{name}", F.lit(0)).cast("long")
+        )
+        share = F.try_divide(f"trips_{name}", od.agg(F.sum("trip_count")).scalar())
+        tops = tops.withColumn(f"share_{name}", F.coalesce(share, F.lit(0.0)))
+    pu, do = (F.struct(F.col(f"{end}_x").alias("x"), F.col(f"{end}_y").alias("y")) for end in ("pu", "do"))
+    return tops.select(
+        "pu_zone",
+        "do_zone",
+        "trips_old",
+        "trips_new",
+        "share_old",
+        "share_new",
+        (F.col("share_new") - F.col("share_old")).alias("change"),
+        line(pu, do).alias("line"),
+    )

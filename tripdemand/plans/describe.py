@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripdemand.operators import demand, flows, quality
 from tripdemand.plans.load import TripInputs
@@ -43,11 +44,24 @@ def top_flows(inputs: TripInputs, min_trips: int = 30000, top_n: int | None = 20
     rows, however many trips there are.
     """
     checkpoint_dir(inputs.spark)
-    od = flows.od_counts(inputs.trips()).checkpoint(eager=True)
+    return _top_flows(inputs, flows.od_counts(inputs.trips()).checkpoint(eager=True), min_trips, top_n)
+
+
+def _top_flows(inputs: TripInputs, od: DataFrame, min_trips: int, top_n: int | None) -> DataFrame:
     centroids = bounded_broadcast(flows.pickup_centroids(od, inputs.polygons()))
     return flows.top_flows(od, centroids, min_trips, top_n)
 
 
+def flow_map_change(
+    inputs: TripInputs, located: DataFrame, min_trips: int = 30000, top_n: int | None = 200
+) -> DataFrame:
+    """The busiest flows of older trips (``located``, with zones found) or of today's, then and now."""
+    checkpoint_dir(inputs.spark)
+    known = located.where(F.col("pu_zone").isNotNull() & F.col("do_zone").isNotNull())
+    old, new = (flows.od_counts(t).checkpoint(eager=True) for t in (known, inputs.trips()))
+    return flows.flow_changes(old, new, *(_top_flows(inputs, od, min_trips, top_n) for od in (old, new)))
+
+
 def flow_map(inputs: TripInputs, min_trips: int = 30000, top_n: int | None = 200) -> DataFrame:
     """Top flows bundled by rounded endpoints."""
     return flows.bundle_flows(top_flows(inputs, min_trips, top_n))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripdemand.functions.calendar import date_lit
@@ -155,12 +155,42 @@ class DemandForecast:
         return fc.forecast_targets(self.daily(), allowed)
 
     def daily_forecast(self) -> DataFrame:
-        m = self.model()
         seed = fc.forecast_seed(self.daily(), self.targets())
+        return self._forecast_from(seed, self.horizon_start, self.horizon_end)
+
+    def _forecast_from(self, seed: DataFrame, start: str, end: str) -> DataFrame:
+        m = self.model()
         tasks = min(self.inputs.spark.sparkContext.defaultParallelism, len(m.vocab) // 8 + 1)
         seed = seed.repartition(tasks, "zone_id")
         return mdl.recursive_model_forecast(
-            seed, self.inputs.spark, self.ensemble(), m.vocab, self.horizon_start, self.horizon_end
+            seed, self.inputs.spark, self.ensemble(), m.vocab, start, end
+        )
+
+    def forecast_after(self, live: DataFrame, first: str, start: str, end: str) -> DataFrame:
+        """Forecast the week from ``start`` to ``end`` with the stored model and live counts since the files end.
+
+        ``live`` counts trips per zone and day (zone_id, day, trip_count); its
+        days from ``first`` to the day before ``start`` continue the files'
+        history.  Columns: zone_id, day, horizon (from 1), last_week (the live
+        count seven days earlier, 0 if none), prediction.  No rows when the
+        training or validation split is empty.
+        """
+        spark = self.inputs.spark
+        daily = self.daily()
+        splits = {r[0] for r in daily.select(feat.split_column("day")).distinct().collect()}
+        if not {"train", "val"} <= splits:
+            columns = "zone_id string, day date, horizon int, last_week bigint, prediction double"
+            return spark.createDataFrame([], columns)
+        since = live.where(F.col("day").between(date_lit(first), F.date_sub(date_lit(start), 1)))
+        history = daily.unionByName(since.select("zone_id", "day", "trip_count"))
+        seed = fc.forecast_seed(history, fc.forecast_targets(history, self.inputs.allowed()))
+        week_on = live.select("zone_id", F.date_add("day", 7).alias("day"), F.col("trip_count").alias("last_week"))
+        return self._forecast_from(seed, start, end).join(week_on, ["zone_id", "day"], "left").select(
+            "zone_id",
+            "day",
+            (F.date_diff("day", date_lit(start)) + 1).alias("horizon"),
+            F.coalesce("last_week", F.lit(0)).cast("long").alias("last_week"),
+            "prediction",
         )
 
     def forecast(self) -> DataFrame:
@@ -255,6 +285,28 @@ class DemandForecast:
         return paths
 
 
+def compare_depths(spark: SparkSession, tried: dict[int, DemandForecast]) -> DataFrame:
+    """Validation error per tree depth, and the test error of the best depth next to the zone mean's.
+
+    The smallest depth wins a tie.  ``test_rmse`` is NULL for the others, whose
+    models never see the test split.  No rows when a split is empty.
+    """
+    columns = (
+        "depth int, best_round int, val_rmse double, chosen boolean, test_rmse double, baseline_rmse double"
+    )
+    sizes = feat.split_sizes(next(iter(tried.values())).tagged())
+    if not sizes.where("rows = 0").isEmpty():
+        return spark.createDataFrame([], columns)
+    rounds = {depth: f.model().best_round for depth, f in tried.items()}
+    errors = {depth: float(f.model().val_rmse[rounds[depth] - 1]) for depth, f in tried.items()}
+    best = min(errors, key=lambda depth: (errors[depth], depth))
+    test = tried[best].evaluation().first()
+    rows = [
+        (d, rounds[d], errors[d], d == best, test["rmse"] if d == best else None, test["baseline_rmse"]) for d in tried
+    ]
+    return spark.createDataFrame(rows, columns)
+
+
 def _exists(spark, path: str) -> bool:
     """Whether a marker written by ``spark.write.text`` exists at ``path``."""
     try:

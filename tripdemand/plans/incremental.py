@@ -11,10 +11,11 @@ are new.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripdemand.operators import features as feat
+from tripdemand.session import materialize
 
 
 def _dynamic_overwrite(df: DataFrame, path: str) -> None:
@@ -89,3 +90,74 @@ def current_daily_counts(spark: SparkSession, table: str) -> DataFrame:
         .groupBy("zone_id", "day")
         .agg(F.sum("trip_count").cast("long").alias("trip_count"))
     )
+
+
+FEATURES = (
+    "zone_id string, day date, trip_count long, dayofweek int, month int, is_weekend int, "
+    "trip_count_lag1 double, trip_count_lag7 double, rolling_avg double"
+)
+REACH = 7  # rows that a day's count reaches ahead through lags and means
+
+
+def _feature_version(spark: SparkSession, table: str) -> int:
+    """Number of finished versions of the feature table."""
+    try:
+        done = spark.read.schema("version int").parquet(f"{table}/versions")
+    except AnalysisException:
+        return 0
+    return done.agg(F.max("version")).first()[0] or 0
+
+
+def current_features(spark: SparkSession, table: str) -> DataFrame:
+    """The model features kept by ``merge_features``, one row per zone and day."""
+    version = _feature_version(spark, table)
+    if not version:
+        return spark.createDataFrame([], FEATURES)
+    return spark.read.schema(FEATURES).parquet(f"{table}/features-{version % 2}")
+
+
+def _reached(daily: DataFrame, stored: DataFrame) -> DataFrame:
+    """Daily counts with the zone's mean, and whether the stored features of a row still hold.
+
+    A changed day reaches the next rows of its zone.  It also changes the zone's
+    mean, which fills the gaps of the zone's first rows.
+    """
+    was = stored.select("zone_id", "day", F.col("trip_count").alias("was"))
+    changed = daily.join(was, ["zone_id", "day"], "full").where(~F.col("trip_count").eqNullSafe(F.col("was")))
+    changes = changed.groupBy("zone_id").agg(F.collect_list("day").alias("changes"))
+    zone = Window.partitionBy("zone_id")
+    back = F.lag("day", REACH).over(zone.orderBy("day"))
+    marked = daily.join(changes, "zone_id", "left").select(
+        "*", back.alias("back"), F.avg("trip_count").over(zone).alias("zone_mean")
+    )
+    within = F.exists("changes", lambda day: day.between(F.col("back"), F.col("day")))
+    stale = F.col("changes").isNotNull() & (F.col("back").isNull() | within)
+    ahead = zone.orderBy("day").rowsBetween(0, REACH)
+    return marked.select("zone_id", "day", "trip_count", "zone_mean", stale.alias("stale")).withColumn(
+        "needed", F.max("stale").over(ahead)
+    )
+
+
+def merge_features(trips: DataFrame, table: str, files: list[str] | None = None) -> None:
+    """Bring the feature table up to date with delivered files, replacing their earlier trips.
+
+    Only the delivered trips are read.  Their daily counts replace the files'
+    share, and the days whose total then differs from the stored table tell
+    which features to compute again; the others are taken over.
+
+    Versions alternate between two folders, and one counts once it is finished.
+    A run that stops early leaves the version before in place, and the next run
+    finds the same differences again.
+    """
+    spark = trips.sparkSession
+    merge_daily_counts(trips, f"{table}/counts", files)
+    version, stored = _feature_version(spark, table), current_features(spark, table)
+    rows = materialize(_reached(current_daily_counts(spark, f"{table}/counts"), stored), "reached")
+    needed = rows.where("needed").drop("stale", "needed")
+    # All rows lie after this day, so every gap takes the mean over the whole zone.
+    fresh = feat.demand_features(needed, fill_before="0001-01-01", fill_new=F.col("zone_mean"))
+    keys = ["zone_id", "day"]
+    new = fresh.join(rows.where("stale").select(keys), keys, "left_semi")
+    kept = stored.join(rows.where("not stale").select(keys), keys, "left_semi")
+    new.unionByName(kept).write.mode("overwrite").parquet(f"{table}/features-{(version + 1) % 2}")
+    spark.createDataFrame([(version + 1,)], "version int").write.mode("append").parquet(f"{table}/versions")

@@ -1,10 +1,11 @@
 """Named jobs over a data folder: one function of (spark, data_dir) per result.
 
-A data folder holds the five input tables under fixed names:
+A data folder holds the six input tables under fixed names:
 ``yellow_trips.parquet`` and ``yellow_trips_legacy.parquet`` (monthly trip
 exports of two schema generations), ``taxi_zones.parquet`` (GeoJSON features),
-``target_zones.parquet`` (the forecast allow-list) and ``trip_feed.parquet``
-(trip messages from the bus).  Each job reads what it needs, builds one lazy
+``target_zones.parquet`` (the forecast allow-list), ``trip_feed.parquet``
+(trip messages from the bus) and ``gps_trips.parquet`` (older trips with
+coordinates).  Each job reads what it needs, builds one lazy
 plan and returns it; the caller decides when to run it.  Jobs that keep state
 or models write under the session's checkpoint folder.
 """
@@ -13,13 +14,15 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdemand.operators import demand, features, flows, forecast, model, quality, sketches
+from tripdemand.operators import demand, features, flows, forecast, locate, model, quality, rhythm, sketches
 from tripdemand.plans import describe, incremental
-from tripdemand.plans.forecast import DemandForecast
+from tripdemand.plans.forecast import DemandForecast, compare_depths
 from tripdemand.plans.load import TripInputs, attach_polygons
 from tripdemand.session import checkpoint_dir, materialize, scratch_path
 from tripdemand.sources import feed as feed_source
@@ -32,10 +35,14 @@ TRIP_TABLES = ("yellow_trips.parquet", "yellow_trips_legacy.parquet")
 ZONE_TABLE = "taxi_zones.parquet"
 TARGET_TABLE = "target_zones.parquet"
 FEED_TABLE = "trip_feed.parquet"
+GPS_TABLE = "gps_trips.parquet"
 
 FLOW_MIN_TRIPS = 30000
 FLOW_TOP_N = 200
 
+# First live day after the monthly files, then the first and last day of the week to forecast.
+LIVE_WEEKS = ("2024-12-01", "2024-12-15", "2024-12-21")
+
 
 def inputs(spark: SparkSession, data_dir: str) -> TripInputs:
     """The trip, zone and allow-list tables of a data folder."""
@@ -71,6 +78,12 @@ def zone_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_source.zone_id_conflicts(read_zones(spark, data_dir))
 
 
+def locate_gps_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Older trips with the zone of either end found from its coordinates, written as a table and read back."""
+    trips = spark.read.parquet(f"{data_dir.rstrip('/')}/{GPS_TABLE}")
+    return materialize(locate.locate_trips(trips, read_zones(spark, data_dir)), "located-trips")
+
+
 # --- descriptive demand -----------------------------------------------------
 
 
@@ -94,6 +107,17 @@ def zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.zone_balance(inputs(spark, data_dir).trips())
 
 
+def zone_week_groups(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Pickup zones in at most ``k`` groups of the same weekly rhythm."""
+    return rhythm.group_by_rhythm(rhythm.weekly_profiles(inputs(spark, data_dir).trips()), k)
+
+
+def demand_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pickups and drop-offs per zone, borough and city, with the change from the month before."""
+    daily = (_daily(spark, data_dir, side) for side in ("pickup", "dropoff"))
+    return demand.demand_report(*daily, read_zones(spark, data_dir))
+
+
 def observed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct pickup dates."""
     return demand.observed_days(inputs(spark, data_dir).trips())
@@ -157,6 +181,13 @@ def flow_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe.flow_layer(inputs(spark, data_dir), FLOW_MIN_TRIPS, FLOW_TOP_N)
 
 
+def flow_map_change(
+    spark: SparkSession, data_dir: str, min_trips: int = FLOW_MIN_TRIPS, top_n: int = FLOW_TOP_N
+) -> DataFrame:
+    """The busiest flows of the older trips or of today's, with their share of trips then and now."""
+    return describe.flow_map_change(inputs(spark, data_dir), locate_gps_trips(spark, data_dir), min_trips, top_n)
+
+
 def approx_top_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter pairs (share >= 0.1%) from one bounded-memory pass."""
     return sketches.heavy_flows(inputs(spark, data_dir).trips(), phi=0.001, eps=0.0001)
@@ -412,6 +443,21 @@ def evaluate_without_leakage(
     return sides[0].union(sides[1])
 
 
+def tune_demand_model(
+    spark: SparkSession, data_dir: str, depths: Sequence[int] = (4, 6, 10), params: model.BoostParams | None = None
+) -> DataFrame:
+    """Pickup models of several tree depths by validation error; only the best one meets the test split."""
+    settings = {d: replace(params or model.BoostParams(), max_depth=d) for d in sorted(set(depths))}
+    tried = {d: demand_forecast(spark, data_dir, "pickup", p, leak_free=True) for d, p in settings.items()}
+    return compare_depths(spark, tried)
+
+
+def forecast_next_week(spark: SparkSession, data_dir: str, params: model.BoostParams | None = None) -> DataFrame:
+    """Pickups per target zone for the week after the newest live data, from monthly files and message feed."""
+    live = materialize(stream_daily_demand(spark, data_dir).withColumnRenamed("trips", "trip_count"), "live-days")
+    return demand_forecast(spark, data_dir, "pickup", params).forecast_after(live, *LIVE_WEEKS)
+
+
 def backtest_forecast(spark: SparkSession, data_dir: str, params: model.BoostParams | None = None) -> DataFrame:
     """The last 85 days' pickups forecast from the days before, next to what happened."""
     past = {"known_before": features.VAL_END, "horizon_start": features.VAL_END, "horizon_end": features.TEST_END}
@@ -491,6 +537,16 @@ def zone_daily_demand_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.current_daily_counts(spark, table)
 
 
+def demand_features_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup features kept current while monthly files arrive one by one, the first one twice."""
+    table = scratch_path(spark, "features")
+    trips = inputs(spark, data_dir).trips()
+    files = sorted(r[0] for r in trips.select("source_file").distinct().collect())
+    for name in files + files[:1]:
+        incremental.merge_features(trips.where(F.col("source_file") == name), table, [name])
+    return incremental.current_features(spark, table)
+
+
 # --- the message feed -------------------------------------------------------------
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Dimension tables that are broadcast (zone maps, vocabularies, target lists)
-# must stay under this many rows; beyond it the join is left to the planner.
+# must stay under this many rows and bytes; beyond it the join is left to the planner.
 DEFAULT_BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 128 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -52,11 +53,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The count runs on the small side only.  A larger table is returned as is,
-    so the planner (and AQE at run time) picks a shuffle join instead.
+    The size is that of the rows written as JSON, so a few huge polygons count
+    for what they hold.  A larger table is returned as is, so the planner (and
+    AQE at run time) picks a shuffle join instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    sizes = df.select(F.length(F.to_json(F.struct("*"))).alias("size")).limit(max_rows + 1)
+    rows, size = sizes.agg(F.count("*"), F.sum("size")).first()
+    return F.broadcast(df) if rows <= max_rows and (size or 0) <= max_bytes else df
