@@ -7,7 +7,7 @@ import re
 from collections import Counter
 
 from tripdemand.llm import spellings
-from tripdemand.llm.spellings import count_words, group_spellings
+from tripdemand.llm.spellings import count_words, group_spellings, near_words
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -61,3 +61,12 @@ def test_words_are_runs_of_latin_letters(spark):
 def test_no_words_give_no_rows(spark):
     empty = spark.createDataFrame([], "text string")
     assert group_spellings(count_words(empty)).isEmpty()
+
+
+def test_a_vocabulary_is_never_broadcast(spark, capsys):
+    # The planner takes a small file of words for small keys, which are many times larger.
+    words = spark.createDataFrame([("house", 9), ("mouse", 3)], "word string, n long")
+    for result in near_words(words), group_spellings(words):
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

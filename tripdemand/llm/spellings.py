@@ -104,6 +104,8 @@ def near_words(words: DataFrame) -> DataFrame:
     """(word, near, near_n): every two words that differ by one letter added, left out or replaced.
 
     ``words`` needs distinct ``word`` and ``n``.  Each pair comes in both directions.
+    The keys are many times larger than the words, which the planner can't know,
+    so they are merged and never broadcast.
     """
     shared = words.sparkSession.sparkContext.broadcast(common_grams(words))
     keys = words.select("word", "n").mapInArrow(
@@ -111,7 +113,7 @@ def near_words(words: DataFrame) -> DataFrame:
     )
     keys = keys.withColumn("key", F.xxhash64("key"))
     merged = keys.alias("a").join(
-        keys.alias("b"),
+        keys.alias("b").hint("merge"),
         F.expr(
             "a.key = b.key and a.word != b.word and a.from + b.from > a.until + b.until"
             " and left(a.word, a.until) = left(b.word, b.until)"
@@ -131,7 +133,7 @@ def _follow(links: DataFrame) -> DataFrame:
     links = materialize(links, "links")
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = links.join(further, "root", "left").select(
+        links = links.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")
         )
         links = materialize(links, "links")
@@ -161,7 +163,7 @@ def group_spellings(counts: DataFrame, letters: int = 5, least: int = 3) -> Data
     best = F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best")
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     twice = -F.col("best.n") >= 2 * F.col("n")
-    judged = words.join(near, "word", "left").select(
+    judged = words.join(near.hint("merge"), "word", "left").select(
         "word",
         "n",
         F.coalesce("n_near", F.lit(0)).alias("n_near"),
@@ -170,6 +172,6 @@ def group_spellings(counts: DataFrame, letters: int = 5, least: int = 3) -> Data
     )
     judged = materialize(judged, "forms")
     roots = _follow(judged.where("form is not null").select("word", F.col("form").alias("root")))
-    return judged.join(roots, "word", "left").select(
+    return judged.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"
     )
