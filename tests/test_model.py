@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import pickle
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
+from tripdemand.operators import boosting
 from tripdemand.operators import features as feat
 from tripdemand.operators import model as mdl
 
@@ -108,6 +111,25 @@ def test_one_split_equals_a_search_of_all_splits(spark):
     assert m.trees.predict(x) == pytest.approx(best[1])
 
 
+def test_only_a_few_numbers_per_node_are_collected(trained, monkeypatch):
+    tagged, _ = trained
+    sizes, collect = [], RDD.collect
+
+    def measured(rdd):
+        out = collect(rdd)
+        sizes.append(len(pickle.dumps(out)))
+        return out
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    params = mdl.BoostParams(max_rounds=2, max_depth=3, subsample=1)
+    whole = mdl.fit_demand_model(tagged, params)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 1000)
+    in_blocks = mdl.fit_demand_model(tagged, params)
+    assert in_blocks.val_rmse == pytest.approx(whole.val_rmse)
+    # The sums over all bins take 7 KB for each node.
+    assert 0 < max(sizes) < 2000
+
+
 def test_model_beats_zone_mean_baseline(spark, trained):
     tagged, m = trained
     scored = mdl.score_features(table_of(spark, tagged, m, "test"), spark, m.best())
