@@ -29,6 +29,13 @@ def test_each_file_is_loaded_once_also_after_a_stop_before_the_ledger(spark, tmp
     assert _rows(spark, table) == {"jan": 3, "feb": 2}
 
 
+def test_several_tasks_write_one_large_file(spark, tmp_path):
+    days = [f"2024-01-{d:02}" for d in range(1, 29)]
+    assert incremental.append_new_files(_file(spark, "jan", days).repartition(4), str(tmp_path)) == ["jan"]
+    assert len(list(tmp_path.glob("data/source_file=jan/*.parquet"))) == 4
+    assert _rows(spark, str(tmp_path)) == {"jan": 28}
+
+
 def test_a_corrected_file_replaces_its_counts_even_with_nothing_left(spark, tmp_path):
     table = str(tmp_path / "daily")
 

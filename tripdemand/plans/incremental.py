@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripdemand.operators import features as feat
-from tripdemand.session import materialize
+from tripdemand.session import bounded_broadcast, materialize
 
 
 def _dynamic_overwrite(df: DataFrame, path: str) -> None:
@@ -42,9 +42,12 @@ def append_new_files(deliveries: DataFrame, table: str) -> list[str]:
     ``deliveries`` holds trip rows with ``source_file`` naming the file they
     came in.  New files are written in one job into their own partitions of
     ``<table>/data``; the ledger ``<table>/_ledger`` is appended afterwards.
+    The short ledger goes to the trips, so that a task sorts and writes the part
+    it read and never a whole file.
     """
     spark = deliveries.sparkSession
-    new = deliveries.join(loaded_files(spark, table), "source_file", "left_anti")
+    loaded = bounded_broadcast(loaded_files(spark, table))
+    new = deliveries.join(loaded, "source_file", "left_anti")
     names = sorted(r[0] for r in new.select("source_file").distinct().collect())
     if names:
         _dynamic_overwrite(new, f"{table}/data")
