@@ -129,3 +129,11 @@ def test_late_and_stray(spark):
         ("trips_2024-02.parquet", "2009-01"): 1,
         ("trips_2024-02.parquet", "2023-12"): 1,
     }
+
+
+def test_copies_are_found_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    rows = [{"pickup_ts": ts(f"2024-01-{d:02} 10:00:00"), "tip_amount": tip} for d in range(1, 21) for tip in (0.0, -0.0, 2.0)]
+    found = quality.dedupe(trips(spark, rows))
+    assert found.rdd.getNumPartitions() == 7
+    assert sorted(r.copies for r in found.collect()) == [1] * 20 + [2] * 20

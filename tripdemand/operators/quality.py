@@ -16,6 +16,9 @@ from tripdemand.functions.calendar import ntz
 from tripdemand.operators.features import PERIOD_END, PERIOD_START
 from tripdemand.sources.trips import TRIP_COLUMNS, fill_trips
 
+# Rows that one task compares for exact copies, about 100 MB of them.
+ROWS_PER_TASK = 1 << 18
+
 QUARANTINE_RULES = ("outside_period", "dropoff_before_pickup", "unmapped_zone", "negative_total")
 
 
@@ -48,9 +51,7 @@ def trip_quality_report(raw: DataFrame, mapped_ids: DataFrame) -> DataFrame:
     still NULL.  Rows are grouped once on all their columns (NULL equals NULL);
     each distinct row then carries its copy count into the per-file sums.
     """
-    cols = [c for c in TRIP_COLUMNS if c in raw.columns]
-    distinct_rows = raw.groupBy(*cols).agg(F.count("*").alias("_n"))
-    d = _mark_mapped(distinct_rows, mapped_ids)
+    d = _mark_mapped(dedupe(raw).withColumnRenamed("copies", "_n"), mapped_ids)
     n = F.col("_n")
 
     def weighted(cond: Column) -> Column:
@@ -117,9 +118,16 @@ def read_quarantine_split(spark: SparkSession, path: str, trips: DataFrame) -> D
 
 
 def dedupe(raw: DataFrame) -> DataFrame:
-    """One row per distinct trip record with ``copies``, the rows it stands for."""
+    """One row per distinct trip record with ``copies``, the rows it stands for.
+
+    Counts the rows first and deals them to as many tasks as they need, whatever
+    the session's number of shuffle partitions.
+    """
     cols = [c for c in TRIP_COLUMNS if c in raw.columns]
-    return raw.groupBy(*cols).agg(F.count("*").alias("copies"))
+    # Grouping rounds -0.0 to 0.0, so rows dealt by a fraction would be dealt out again.
+    whole = [c for c in cols if raw.schema[c].dataType != T.DoubleType()]
+    tasks = raw.count() // ROWS_PER_TASK + 1
+    return raw.repartition(tasks, *whole).groupBy(*cols).agg(F.count("*").alias("copies"))
 
 
 def curate(raw: DataFrame, mapped_ids: DataFrame, path: str) -> DataFrame:
